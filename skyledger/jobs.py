@@ -56,6 +56,80 @@ from skyledger.sinks.tables import (
 from skyledger.sources.records import read_flight_records
 
 
+# What each job returns, stated as DuckDB SQL over the same tables registered
+# as views (flight_records, file_landings). Used by the tests as oracles.
+_SHIFTED = """
+SELECT id, flight_num, airline_code, flight_date + 753 AS flight_date,
+       source_airport, destination_airport, distance, departure_time,
+       arrival_time, departure_delay, arrival_delay, airtime
+FROM flight_records
+"""
+_EXPORTED_COLUMNS = """
+id, flight_num, airline_code, source_airport, destination_airport, distance,
+departure_time, arrival_time, departure_delay, arrival_delay, airtime, flight_date
+"""
+SHIFTED_FLIGHTS_SQL = _SHIFTED
+AIRLINE_DAY_COUNTS_SQL = f"""
+SELECT flight_date, airline_code, count(*) AS "count"
+FROM ({_SHIFTED}) GROUP BY flight_date, airline_code
+"""
+ROUTE_DAY_COUNTS_SQL = f"""
+SELECT flight_date, source_airport, destination_airport, count(*) AS "count"
+FROM ({_SHIFTED}) GROUP BY flight_date, source_airport, destination_airport
+"""
+SORTED_AIRLINE_DAY_COUNTS_SQL = f"""
+{AIRLINE_DAY_COUNTS_SQL} ORDER BY flight_date NULLS FIRST, airline_code NULLS FIRST
+"""
+SORTED_ROUTE_DAY_COUNTS_SQL = f"""
+{ROUTE_DAY_COUNTS_SQL}
+ORDER BY flight_date NULLS FIRST, source_airport NULLS FIRST, destination_airport NULLS FIRST
+"""
+AIRLINE_COUNTS_HEAD_SQL = f"{SORTED_AIRLINE_DAY_COUNTS_SQL} LIMIT 20"
+ROUTE_COUNTS_HEAD_SQL = f"{SORTED_ROUTE_DAY_COUNTS_SQL} LIMIT 20"
+SHIFTED_FLIGHTS_HEAD_SQL = f"""
+SELECT * FROM ({_SHIFTED})
+ORDER BY id NULLS FIRST, flight_num NULLS FIRST, airline_code NULLS FIRST,
+         flight_date NULLS FIRST, source_airport NULLS FIRST,
+         destination_airport NULLS FIRST, distance NULLS FIRST,
+         departure_time NULLS FIRST, arrival_time NULLS FIRST,
+         departure_delay NULLS FIRST, arrival_delay NULLS FIRST, airtime NULLS FIRST
+LIMIT 20
+"""
+DAY_FILE_LAYOUT_SQL = f"""
+SELECT flight_date, count(*) AS n_rows, CAST(1 AS BIGINT) AS n_files
+FROM ({_SHIFTED}) GROUP BY flight_date
+"""
+# Default CSV options trim spaces and tabs around strings, and an empty
+# string reads back as null.
+CSV_EXPORT_SQL = f"""
+SELECT id, flight_num,
+       nullif(trim(airline_code, ' \t'), '') AS airline_code,
+       nullif(trim(source_airport, ' \t'), '') AS source_airport,
+       nullif(trim(destination_airport, ' \t'), '') AS destination_airport,
+       distance, departure_time, arrival_time, departure_delay, arrival_delay,
+       airtime, flight_date
+FROM ({_SHIFTED})
+"""
+EXPORTED_FLIGHTS_SQL = f"SELECT {_EXPORTED_COLUMNS} FROM ({_SHIFTED})"
+ONE_DAY_FROM_PARQUET_SQL = f"""
+SELECT {_EXPORTED_COLUMNS} FROM ({_SHIFTED})
+WHERE flight_date = (SELECT min(flight_date) + 753 FROM flight_records)
+"""
+_NAME_DATE = """
+try_strptime(
+    nullif(regexp_extract(regexp_extract(file_name, '[^/]*$'), '[0-9]{4}-[0-9]{2}-[0-9]{2}'), ''),
+    '%Y-%m-%d')::DATE
+"""
+LISTED_SOURCE_DATES_SQL = f"""
+SELECT folder, file_name, {_NAME_DATE} AS source_date FROM file_landings
+"""
+LISTED_FILE_DATES_SQL = f"""
+SELECT folder, file_name, {_NAME_DATE} AS source_date,
+       {_NAME_DATE} + 723 AS file_date
+FROM file_landings
+"""
+
+
 def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_flight_records(spark, f"{data_dir.rstrip('/')}/flight_records.parquet")
 
