@@ -58,6 +58,6 @@ def restage_by_file_date(
 
 def read_restaged(spark: SparkSession, dest: str) -> DataFrame:
     """A restaged folder read back as text: ``file_date`` (DATE) and ``line``."""
-    return spark.read.schema(f"value STRING, {FILE_DATE_COLUMN} DATE").text(dest).select(
-        F.col(FILE_DATE_COLUMN), F.col("value").alias("line")
+    return spark.read.text(dest).select(
+        F.col(FILE_DATE_COLUMN).cast("date").alias(FILE_DATE_COLUMN), F.col("value").alias("line")
     )

@@ -16,7 +16,8 @@ from skyledger.schema import (
 )
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
+    """A dotted catalog name with each part back-quoted."""
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
@@ -50,7 +51,7 @@ def write_table(
     )
     if partition_by:
         writer = writer.partitionBy(partition_by)
-    writer.saveAsTable(_quote(name))
+    writer.saveAsTable(quote_name(name))
 
 
 def write_flights_table(
