@@ -38,3 +38,13 @@ def assert_same_rows(actual, expected, ordered=False):
         actual, expected = sorted(actual, key=_key), sorted(expected, key=_key)
     for i, (a, e) in enumerate(zip(actual, expected)):
         assert a == e, f"row {i}: {a} != {e}"
+
+
+def write_landing(root: str, files: dict[str, list[str]]) -> str:
+    """Write made-up landing files: name (may hold subfolders) to its lines."""
+    for name, lines in files.items():
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write("\n".join(lines) + ("\n" if lines else ""))
+    return root
