@@ -4,16 +4,20 @@ Plan, for any input size:
 
 1. Scan the JSON files with the declared schema and shift the dates (one
    narrow stage, no shuffle).
-2. Hash-partition the shifted rows on the day (the only full shuffle) and
-   checkpoint them to the session's shared checkpoint folder. This cuts the
-   lineage, so a lost executor never forces a rescan of the JSON, and every
-   later write reads the same day-clustered partitions without shuffling again.
-3. Write the detail table and the CSV, Parquet and JSON folders from the
-   checkpoint: each day sits in exactly one task, so each day folder gets one
-   file while all days are written in parallel.
-4. Compute both summaries from the written detail table, which reads only the
-   two or three key columns of the Parquet files; each is a map-side-combined
+2. Rebalance the rows on the day and write the detail table. Adaptive
+   execution sizes the partitions and splits a day that holds a large share
+   of the rows across tasks, so this write is fully parallel whatever the
+   skew. The written table is durable: it cuts the lineage back to the JSON.
+3. Compute both summaries from the detail table, reading only the two or
+   three key columns of its Parquet files; each is a map-side-combined
    aggregate whose shuffle is bounded by the number of groups.
+4. For the CSV, Parquet and JSON folders, which must hold exactly one file
+   per day, read the detail table, hash-partition it on the day once, and
+   checkpoint that to the session's shared checkpoint folder; the three
+   writes then read the same day-clustered partitions without shuffling again
+   (and without recomputing them after a lost executor). Each day is written
+   by one task, all days in parallel; one file per day is what bounds this
+   step for a very large day (see ``cluster_by_day``).
 
 Every output is replaced as a whole (static overwrite), so a rerun after a
 stop restores all outputs, and a rerun with less input removes the days it
@@ -38,6 +42,7 @@ from skyledger.schema import (
     DATE_COLUMN,
     EXPORT_FOLDERS,
     FILE_SHIFT_DAYS,
+    FLIGHT_COLUMNS,
     FLIGHTS_TABLE,
     LANDING_PATTERN,
     PARTITIONED_COLUMNS,
@@ -194,9 +199,11 @@ def flight_full_refresh(
     """
     table_dir = table_dir or f"{out_dir.rstrip('/')}/tables"
     refuse_overlap(input_paths, [out_dir, table_dir])
-    clustered = checkpoint_by_day(scan_and_shift(spark, input_paths, days, pattern))
-    outputs = publish_tables(spark, clustered, table_dir, database, clustered=True)
-    outputs.update(publish_files(spark, clustered, out_dir))
+    refuse_overlap(table_dir, [f"{out_dir.rstrip('/')}/{f}" for f in EXPORT_FOLDERS.values()])
+    shifted = scan_and_shift(spark, input_paths, days, pattern)
+    outputs = publish_tables(spark, shifted, table_dir, database)
+    stored = outputs["flights_table"].select(*FLIGHT_COLUMNS)
+    outputs.update(publish_files(spark, checkpoint_by_day(stored), out_dir))
     return rows_per_output(outputs)
 
 
