@@ -51,7 +51,7 @@ from skyledger.schema import (
 )
 from skyledger.session import checkpoint_dir, refuse_overlap
 from skyledger.sinks.files import read_partitioned, write_partitioned
-from skyledger.sinks.tables import ensure_database, write_table
+from skyledger.sinks.tables import ensure_database, quote_name, write_table
 from skyledger.sources.json_files import scan_flight_json
 
 TABLE_SINKS = ("flights_table", "airline_table", "route_table")
@@ -82,18 +82,17 @@ def publish_tables(
     shifted: DataFrame,
     table_dir: str,
     database: str = DATABASE,
-    clustered: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the detail table and both summary tables; return their contents.
 
-    The detail table is partitioned by day. Unless ``shifted`` is already
-    clustered by day, it is rebalanced on the day first so each day is written
-    in a few well-sized files. The summaries hold the aggregates, read from
-    the written detail table.
+    The detail table is partitioned by day and rebalanced on the day first,
+    so each day is written in a few well-sized files and a large day is split
+    across tasks. The summaries hold the aggregates, read from the written
+    detail table.
     """
     names = _table_names(database)
     ensure_database(spark, database, f"{table_dir.rstrip('/')}/{database}.db")
-    detail = shifted if clustered else cluster_by_day(shifted, split_large_days=True)
+    detail = cluster_by_day(shifted, split_large_days=True)
     write_table(
         detail.select(*PARTITIONED_COLUMNS),
         names["flights_table"],
@@ -144,10 +143,23 @@ def scan_and_shift(
     return shift_flight_dates(scan_flight_json(spark, input_paths, pattern=pattern), days)
 
 
-def checkpoint_by_day(shifted: DataFrame) -> DataFrame:
-    """Cluster rows by day and checkpoint them to the shared checkpoint folder."""
-    checkpoint_dir(shifted.sparkSession)
-    return cluster_by_day(shifted).checkpoint(eager=True)
+def checkpoint_by_day(shifted: DataFrame, num_days: int | None = None) -> DataFrame:
+    """Cluster rows by day and checkpoint them to the shared checkpoint folder.
+
+    With ``num_days`` known, twice that many partitions are used (at least the
+    session's shuffle partitions), so that most days get a task of their own.
+    """
+    spark = shifted.sparkSession
+    checkpoint_dir(spark)
+    num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if num_days:
+        num_partitions = max(num_partitions, 2 * num_days)
+    return cluster_by_day(shifted, num_partitions=num_partitions).checkpoint(eager=True)
+
+
+def count_partitions(spark: SparkSession, table: str) -> int:
+    """Number of partitions of a partitioned catalog table, from catalog metadata."""
+    return spark.sql(f"SHOW PARTITIONS {quote_name(table)}").count()
 
 
 def files_to_warehouse(
@@ -203,7 +215,8 @@ def flight_full_refresh(
     shifted = scan_and_shift(spark, input_paths, days, pattern)
     outputs = publish_tables(spark, shifted, table_dir, database)
     stored = outputs["flights_table"].select(*FLIGHT_COLUMNS)
-    outputs.update(publish_files(spark, checkpoint_by_day(stored), out_dir))
+    num_days = count_partitions(spark, _table_names(database)["flights_table"])
+    outputs.update(publish_files(spark, checkpoint_by_day(stored, num_days), out_dir))
     return rows_per_output(outputs)
 
 

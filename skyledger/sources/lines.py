@@ -25,16 +25,28 @@ from skyledger.session import checkpoint_dir
 
 
 def _relative_name(file_path: str, root: str) -> F.Column:
-    """The part of ``file_path`` after ``root``'s folder, e.g. 'sub/a.json'."""
+    """The part of ``file_path`` after ``root``'s folder, e.g. 'sub/a.json'.
+
+    Falls back to the base name if the root does not appear in the path.
+    """
     tail = root.split("://", 1)[-1]
     if tail.startswith("file:"):
         tail = tail[len("file:") :]
     tail = tail.rstrip("/") + "/"
     col = F.col(file_path)
-    pos = F.instr(col, tail)
-    return F.when(pos > 0, F.expr(f"substring({file_path}, instr({file_path}, '{tail}') + {len(tail)})")).otherwise(
-        F.substring_index(col, "/", -1)
-    )
+    pos = F.locate(tail, col)
+    rest = col.substr(pos + F.lit(len(tail)), F.length(col))
+    return F.when(pos > 0, rest).otherwise(F.substring_index(col, "/", -1))
+
+
+def _line_reader(spark: SparkSession, pattern: str | None, recursive: bool):
+    """A text reader splitting on '\n' only, limited to files matching ``pattern``."""
+    reader = spark.read.option("lineSep", "\n")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader
 
 
 def read_lines(
@@ -48,12 +60,7 @@ def read_lines(
     Lines split on '\\n' only, so a trailing carriage return stays in the
     line. Adds ``file_path`` (the file's URI) and ``file_name`` (its base name).
     """
-    reader = spark.read.option("lineSep", "\n")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(paths).select(
+    return _line_reader(spark, pattern, recursive).text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -112,12 +119,7 @@ def raw_lines_with_position(
     ``row_id`` must be taken directly off the scan, before any filter, so that
     it numbers each block's lines consecutively.
     """
-    reader = spark.read.option("lineSep", "\n")
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    return reader.text(root).select(
+    return _line_reader(spark, pattern, recursive).text(root).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),

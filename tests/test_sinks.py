@@ -57,7 +57,7 @@ def test_default_csv_trims_and_nulls_empty_strings(spark, scratch):
 
 
 def test_lossless_csv_round_trip(spark, scratch):
-    df = shift_flight_dates(flights(spark))
+    df = shift_flight_dates(flights(spark, codes=TRICKY + ["two\nlines", " ", "\\N?"]))
     path = os.path.join(scratch, "csv")
     write_flights_csv(df, path, **LOSSLESS_CSV_OPTIONS)
     assert_same_rows(
