@@ -1,4 +1,4 @@
-"""Bad-line quarantine on made-up landing lines with known verdicts."""
+"""Bad-line quarantine on made-up landing lines with known outcomes."""
 
 import os
 
@@ -10,7 +10,7 @@ from skyledger.sources import scan_flight_json
 from tests.helpers import write_landing
 
 # (line, is_bad) pairs; every line is invented for the test.
-VERDICTS = [
+LINE_CASES = [
     ('{"id":1,"airline_code":"AA","flight_date":"2019-05-01"}', False),
     ('{"ID":2,"Airline_Code":"x","extra":"y"}', False),
     ('{"id":3,"airline_code":77}', False),
@@ -41,23 +41,23 @@ VERDICTS = [
 
 
 def test_classification(spark):
-    df = spark.createDataFrame([(line,) for line, _ in VERDICTS], "line string")
+    df = spark.createDataFrame([(line,) for line, _ in LINE_CASES], "line string")
     got = [r.bad for r in classify_lines(df).collect()]
-    assert got == [bad for _, bad in VERDICTS]
+    assert got == [bad for _, bad in LINE_CASES]
 
 
 def test_good_rows_equal_scan_of_good_lines(spark, scratch):
-    lines = [line for line, _ in VERDICTS]
-    good_lines = [line for line, bad in VERDICTS if not bad]
+    lines = [line for line, _ in LINE_CASES]
+    good_lines = [line for line, bad in LINE_CASES if not bad]
     src = write_landing(os.path.join(scratch, "src"), {"a.json": lines})
     ref = write_landing(os.path.join(scratch, "ref"), {"a.json": good_lines})
     bad = quarantine_bad_lines(spark, src, os.path.join(scratch, "good"), os.path.join(scratch, "bad"))
-    expected_bad = sorted((i + 1, line) for i, (line, is_bad) in enumerate(VERDICTS) if is_bad)
+    expected_bad = sorted((i + 1, line) for i, (line, is_bad) in enumerate(LINE_CASES) if is_bad)
     assert sorted((r.line_no, r.line) for r in bad.collect()) == expected_bad
     assert {r.file_name for r in bad.collect()} == {"a.json"}
     good = spark.read.parquet(os.path.join(scratch, "good"))
-    reference = scan_flight_json(spark, ref)
-    assert good.exceptAll(reference).count() == 0 and reference.exceptAll(good).count() == 0
+    expected_rows = scan_flight_json(spark, ref)
+    assert good.exceptAll(expected_rows).count() == 0 and expected_rows.exceptAll(good).count() == 0
 
 
 def test_repeated_bad_lines_each_appear(spark, scratch):
