@@ -40,7 +40,7 @@ def _relative_name(file_path: str, root: str) -> F.Column:
 
 
 def _line_reader(spark: SparkSession, pattern: str | None, recursive: bool):
-    """A text reader splitting on '\n' only, limited to files matching ``pattern``."""
+    """A text reader splitting on line feeds only, limited to files matching ``pattern``."""
     reader = spark.read.option("lineSep", "\n")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
