@@ -146,14 +146,17 @@ def scan_and_shift(
 def checkpoint_by_day(shifted: DataFrame, num_days: int | None = None) -> DataFrame:
     """Cluster rows by day and checkpoint them to the shared checkpoint folder.
 
-    With ``num_days`` known, twice that many partitions are used (at least the
-    session's shuffle partitions), so that most days get a task of their own.
+    With ``num_days`` known, up to twice that many partitions are used (at
+    least the session's shuffle partitions, at most the cluster's task
+    slots), so that on a large cluster most days get a task of their own
+    while a small one does not run hundreds of near-empty tasks.
     """
     spark = shifted.sparkSession
     checkpoint_dir(spark)
     num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if num_days:
-        num_partitions = max(num_partitions, 2 * num_days)
+        slots = spark.sparkContext.defaultParallelism
+        num_partitions = max(num_partitions, min(2 * num_days, slots))
     return cluster_by_day(shifted, num_partitions=num_partitions).checkpoint(eager=True)
 
 
