@@ -82,3 +82,41 @@ def write_route_table(
 ) -> None:
     """The unpartitioned route-day summary table: the aggregate, not the detail rows."""
     write_table(route_daily_counts(shifted), name, path)
+
+
+# The two locations a swapped table alternates between, under its root folder.
+SWAP_VERSIONS = ("a", "b")
+
+
+def create_swapped_table(spark: SparkSession, name: str, columns_ddl: str, root: str) -> None:
+    """Create an unpartitioned Parquet table at ``root/a`` if it is missing.
+
+    Such a table is replaced with ``replace_by_swap``: a new version is
+    written beside the current one and the table is then pointed at it.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns_ddl}) USING parquet "
+        f"LOCATION '{root.rstrip('/')}/{SWAP_VERSIONS[0]}'"
+    )
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").collect()
+    return next(r.data_type for r in rows if r.col_name == "Location")
+
+
+def replace_by_swap(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Replace the rows of a table made by ``create_swapped_table`` with ``df``.
+
+    ``df`` is written to the table's other location, which nothing reads, and
+    only then does the table switch to it, so readers see the old rows or the
+    new ones, never a half-written folder; ``df`` may itself read the table.
+    Writing the same rows again gives the same table.
+    """
+    current = table_location(spark, name).rstrip("/")
+    base, version = current.rsplit("/", 1)
+    other = SWAP_VERSIONS[1] if version == SWAP_VERSIONS[0] else SWAP_VERSIONS[0]
+    target = f"{base}/{other}"
+    df.write.mode("overwrite").parquet(target)
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(name)

@@ -31,7 +31,7 @@ from skyledger.schema import (
     PARTITIONED_SCHEMA,
     ROW_SHIFT_DAYS,
 )
-from skyledger.sinks.tables import quote_name
+from skyledger.sinks.tables import create_swapped_table, quote_name, replace_by_swap
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
@@ -111,18 +111,16 @@ def start_daily_counts(
     each micro-batch), one entry per group; the group space is days times
     codes, so it stays small, and without a watermark a late file still
     raises the count of its old day. Each micro-batch partially aggregates
-    its new rows before the shuffle, then replaces the table with the full,
-    updated counts, so replaying a batch after a failure rewrites the same
-    rows and never double counts.
+    its new rows before the shuffle, then swaps the full, updated counts into
+    the table (see ``replace_by_swap``), so readers never see a half-written
+    table and replaying a batch after a failure rewrites the same rows.
     """
 
+    columns = ", ".join(f"`{k}` {FLIGHT_SCHEMA[k].dataType.simpleString()}" for k in keys)
+    create_swapped_table(spark, table, f"{columns}, `count` BIGINT", table_path)
+
     def publish(counts: DataFrame, batch_id: int) -> None:
-        (
-            counts.write.mode("overwrite")
-            .format("parquet")
-            .option("path", table_path)
-            .saveAsTable(quote_name(table))
-        )
+        replace_by_swap(spark, table, counts)
 
     rows = landing_flights(spark, landing_dir, days, max_files_per_trigger=max_files_per_trigger)
     writer = (
