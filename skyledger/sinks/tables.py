@@ -115,6 +115,9 @@ def replace_by_swap(spark: SparkSession, name: str, df: DataFrame) -> None:
     """
     current = table_location(spark, name).rstrip("/")
     base, version = current.rsplit("/", 1)
+    if version not in SWAP_VERSIONS:
+        # A table stored elsewhere moves into versions under its own folder.
+        base, version = current, None
     other = SWAP_VERSIONS[1] if version == SWAP_VERSIONS[0] else SWAP_VERSIONS[0]
     target = f"{base}/{other}"
     df.write.mode("overwrite").parquet(target)

@@ -112,3 +112,18 @@ def test_partition_column_comes_last(spark, scratch, fmt):
         flights(spark), path
     )
     assert read_partitioned(spark, path, fmt).columns[-1] == "flight_date"
+
+
+def test_swapped_tables_keep_apart_and_replace_whole(spark, scratch):
+    from skyledger.sinks.tables import create_swapped_table, replace_by_swap, table_location, write_table
+
+    ensure_database(spark, "swap_tests", os.path.join(scratch, "db"))
+    create_swapped_table(spark, "swap_tests.one", "n BIGINT", os.path.join(scratch, "one"))
+    write_table(spark.range(3).toDF("n"), "swap_tests.two", os.path.join(scratch, "plain"))
+    for step in range(3):
+        replace_by_swap(spark, "swap_tests.one", spark.range(step + 1).toDF("n"))
+        replace_by_swap(spark, "swap_tests.two", spark.table("swap_tests.two").union(spark.range(1).toDF("n")))
+        assert spark.table("swap_tests.one").count() == step + 1
+        assert spark.table("swap_tests.two").count() == 4 + step
+    assert table_location(spark, "swap_tests.one") != table_location(spark, "swap_tests.two")
+    assert table_location(spark, "swap_tests.two").rstrip("/").endswith(("plain/a", "plain/b"))
