@@ -115,7 +115,6 @@ def start_daily_counts(
     the table (see ``replace_by_swap``), so readers never see a half-written
     table and replaying a batch after a failure rewrites the same rows.
     """
-
     columns = ", ".join(f"`{k}` {FLIGHT_SCHEMA[k].dataType.simpleString()}" for k in keys)
     create_swapped_table(spark, table, f"{columns}, `count` BIGINT", table_path)
 

@@ -65,3 +65,19 @@ def test_no_python_in_any_table_job(spark, sf001):
     ):
         text = plan(job(spark, sf001), mode="extended")
         assert not any(node in text for node in PYTHON_NODES), job.__name__
+
+
+def test_line_numbers_join_a_broadcast_block_table(spark, scratch):
+    from skyledger.sources import read_numbered_lines
+
+    root = write_landing(scratch, {"a.json": ['{"id":1}', "bad"], "b/c.json": ["x"]})
+    text = plan(read_numbered_lines(spark, root))
+    assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_exports_from_checkpoint_do_not_shuffle(spark, sf001):
+    from skyledger.plans.refresh import checkpoint_by_day
+
+    clustered = checkpoint_by_day(jobs.shifted_flights(spark, sf001))
+    text = plan(clustered)
+    assert "Exchange" not in text and "Scan ExistingRDD" in text
