@@ -6,7 +6,8 @@ Examples::
         --input s3a://bucket/landing --output s3a://bucket/output
     python -m skyledger restage --input /data/landing --output /data/staged
 
-Each command prints its result rows (one line of JSON each). The session
+Each batch command prints its result rows (one line of JSON each); a stream
+command runs until its trigger is done (once, by default) or is stopped. The session
 comes from ``SparkSession.builder.getOrCreate()``, so master, resources and
 ``spark.checkpoint.dir`` come from the submit command or the cluster's
 defaults.
@@ -30,7 +31,15 @@ from skyledger.plans.refresh import (
     staged_full_refresh,
 )
 from skyledger.plans.restage import restage_by_file_date
-from skyledger.schema import DATABASE, FILE_SHIFT_DAYS, ROW_SHIFT_DAYS
+from skyledger.schema import AIRLINE_KEYS, DATABASE, FILE_SHIFT_DAYS, ROUTE_KEYS, ROW_SHIFT_DAYS
+from skyledger.streaming import (
+    start_daily_counts,
+    start_file_exports,
+    start_flight_ingest,
+    start_restage,
+)
+
+STREAMS = ("stream-ingest", "stream-airline-counts", "stream-route-counts", "stream-restage", "stream-exports")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,9 +86,35 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--database", default=DATABASE)
     p.add_argument("--days", type=int, default=ROW_SHIFT_DAYS)
     p.add_argument("--max-batches", type=int)
+
+    for name in STREAMS:
+        p = command(name, "run a streaming job over the landing folder")
+        p.add_argument("--output", required=True, help="table storage folder, or output folder")
+        p.add_argument("--checkpoint", required=True)
+        p.add_argument("--table", help="catalog table name (ingest and counts)")
+        p.add_argument("--every", help="processing-time trigger, e.g. '5 minutes'; default: once")
+        p.add_argument("--max-files-per-trigger", type=int)
     return parser
 
 
+def run_stream(spark: SparkSession, a: argparse.Namespace) -> list:
+    """Start the streaming query or queries of command ``a``."""
+    trigger = {"processingTime": a.every} if a.every else None
+    limit = a.max_files_per_trigger
+    if a.command == "stream-ingest":
+        return [start_flight_ingest(spark, a.input, a.table, a.output, a.checkpoint,
+                                    trigger=trigger, max_files_per_trigger=limit)]
+    if a.command in ("stream-airline-counts", "stream-route-counts"):
+        keys = AIRLINE_KEYS if a.command == "stream-airline-counts" else ROUTE_KEYS
+        return [start_daily_counts(spark, a.input, keys, a.table, a.output, a.checkpoint,
+                                   trigger=trigger, max_files_per_trigger=limit)]
+    if a.command == "stream-restage":
+        return [start_restage(spark, a.input, a.output, a.checkpoint,
+                              trigger=trigger, max_files_per_trigger=limit)]
+    return start_file_exports(spark, a.input, a.output, a.checkpoint,
+                              trigger=trigger, max_files_per_trigger=limit)
+
+
 def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
     """Run one command and return its result DataFrame."""
     a = _parser().parse_args(list(argv))
@@ -102,8 +137,14 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    args = list(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("skyledger").getOrCreate()
-    result = run(spark, sys.argv[1:] if argv is None else argv)
+    parsed = _parser().parse_args(args)
+    if parsed.command in STREAMS:
+        for query in run_stream(spark, parsed):
+            query.awaitTermination()
+        return 0
+    result = run(spark, args)
     for row in result.toLocalIterator():
         print(json.dumps(row.asDict(), default=str))
     return 0

@@ -25,3 +25,14 @@ def test_restage_command(spark, scratch):
     src = write_landing(os.path.join(scratch, "landing"), {"2019-05-03_1.json": lines()})
     rows = run(spark, ["restage", "--input", src, "--output", os.path.join(scratch, "staged")]).collect()
     assert len(rows) == 6 and {str(r.file_date) for r in rows} == {"2021-04-25"}
+
+
+def test_stream_command_runs_once_and_resumes(spark, scratch):
+    src = write_landing(os.path.join(scratch, "landing"), {"2019-05-03_1.json": lines()})
+    args = ["stream-airline-counts", "--input", src, "--output", os.path.join(scratch, "t"),
+            "--checkpoint", os.path.join(scratch, "ck"), "--table", "default.cli_stream_counts"]
+    assert main(args) == 0
+    write_landing(src, {"2019-05-04_2.json": lines()})
+    assert main(args) == 0
+    total = spark.table("default.cli_stream_counts").groupBy().sum("count").collect()[0][0]
+    assert total == 12
