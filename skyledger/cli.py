@@ -6,8 +6,10 @@ Examples::
         --input s3a://bucket/landing --output s3a://bucket/output
     python -m skyledger restage --input /data/landing --output /data/staged
 
-Each batch command prints its result rows (one line of JSON each); a stream
-command runs until its trigger is done (once, by default) or is stopped. The session
+Each batch command prints one line of JSON per result row: the rows read back
+per output for the refresh commands, and counts per file date, per file or in
+total for ``restage``, ``quarantine`` and ``incremental``. A stream command
+runs until its trigger is done (once, by default) or is stopped. The session
 comes from ``SparkSession.builder.getOrCreate()``, so master, resources and
 ``spark.checkpoint.dir`` come from the submit command or the cluster's
 defaults.
@@ -21,6 +23,7 @@ import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.plans.incremental import incremental_daily_upsert
 from skyledger.plans.quarantine import quarantine_bad_lines
@@ -136,6 +139,19 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
     )
 
 
+def summarize(command: str, result: DataFrame) -> DataFrame:
+    """What a command prints: its result when small, otherwise an aggregate of it."""
+    if command == "restage":
+        return result.groupBy("file_date").agg(F.count(F.lit(1)).alias("lines")).orderBy("file_date")
+    if command == "quarantine":
+        return result.groupBy("file_name").agg(F.count(F.lit(1)).alias("bad_lines")).orderBy("file_name")
+    if command == "incremental":
+        return result.agg(
+            F.count(F.lit(1)).alias("airline_day_rows"), F.sum("count").alias("flights")
+        )
+    return result
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("skyledger").getOrCreate()
@@ -144,7 +160,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for query in run_stream(spark, parsed):
             query.awaitTermination()
         return 0
-    result = run(spark, args)
+    result = summarize(parsed.command, run(spark, args))
     for row in result.toLocalIterator():
         print(json.dumps(row.asDict(), default=str))
     return 0

@@ -36,3 +36,10 @@ def test_stream_command_runs_once_and_resumes(spark, scratch):
     assert main(args) == 0
     total = spark.table("default.cli_stream_counts").groupBy().sum("count").collect()[0][0]
     assert total == 12
+
+
+def test_restage_prints_counts_per_date(spark, scratch, capsys):
+    src = write_landing(os.path.join(scratch, "landing"), {"2019-05-03_1.json": lines()})
+    assert main(["restage", "--input", src, "--output", os.path.join(scratch, "staged")]) == 0
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines() if line.startswith("{")]
+    assert printed == [{"file_date": "2021-04-25", "lines": 6}]
