@@ -80,6 +80,8 @@ def start_flight_ingest(
     The table is created at ``table_path`` if missing. Spark's file sink
     commits each micro-batch to its metadata log, and readers of the table
     see only committed files, so a restart neither loses nor repeats a file.
+    The location must hold only this stream's output: files that a batch job
+    writes there are not in the log and stay invisible to readers.
     """
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({PARTITIONED_SCHEMA.toDDL()}) "
