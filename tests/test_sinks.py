@@ -127,3 +127,21 @@ def test_swapped_tables_keep_apart_and_replace_whole(spark, scratch):
         assert spark.table("swap_tests.two").count() == 4 + step
     assert table_location(spark, "swap_tests.one") != table_location(spark, "swap_tests.two")
     assert table_location(spark, "swap_tests.two").rstrip("/").endswith(("plain/a", "plain/b"))
+
+
+def test_static_overwrite_holds_under_a_dynamic_session_default(spark, scratch):
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        path = os.path.join(scratch, "parquet")
+        write_flights_parquet(flights(spark, codes=["X"], day=D(2019, 5, 1)).filter("flight_date IS NOT NULL"), path)
+        write_flights_parquet(flights(spark, codes=["Y", "Z"], day=D(2019, 5, 2)).filter("flight_date IS NOT NULL"), path)
+        ensure_database(spark, "dyn_tests", os.path.join(scratch, "db"))
+        table_path = os.path.join(scratch, "table")
+        write_flights_table(flights(spark, codes=["X", "W"], day=D(2019, 5, 1)), table_path, "dyn_tests.flights")
+        write_flights_table(flights(spark, codes=["Y", "Z"], day=D(2019, 5, 2)), table_path, "dyn_tests.flights")
+    finally:
+        spark.conf.set(key, previous)
+    assert {r.flight_date for r in read_partitioned(spark, path, "parquet").collect()} == {D(2019, 5, 2)}
+    assert {r.flight_date for r in spark.table("dyn_tests.flights").collect()} == {None, D(2019, 5, 2)}
