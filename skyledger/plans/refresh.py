@@ -10,14 +10,17 @@ Plan, for any input size:
    skew. The written table is durable: it cuts the lineage back to the JSON.
 3. Compute both summaries from the detail table, reading only the two or
    three key columns of its Parquet files; each is a map-side-combined
-   aggregate whose shuffle is bounded by the number of groups.
+   aggregate whose shuffle is bounded by the number of groups, and the two
+   run as concurrent jobs.
 4. For the CSV, Parquet and JSON folders, which must hold exactly one file
    per day, read the detail table, hash-partition it on the day once, and
    checkpoint that to the session's shared checkpoint folder; the three
    writes then read the same day-clustered partitions without shuffling again
-   (and without recomputing them after a lost executor). Each day is written
-   by one task, all days in parallel; one file per day is what bounds this
-   step for a very large day (see ``cluster_by_day``).
+   (and without recomputing them after a lost executor), and run as
+   concurrent jobs. Each day is written by one task, all days in parallel;
+   one file per day is what bounds this step for a very large day (see
+   ``cluster_by_day``), and running the three writes side by side keeps that
+   bound from adding up.
 
 Every output is replaced as a whole (static overwrite), so a rerun after a
 stop restores all outputs, and a rerun with less input removes the days it
@@ -26,8 +29,9 @@ lacks. Output paths that overlap the input are refused before anything runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,15 +104,21 @@ def publish_tables(
         partition_by=DATE_COLUMN,
     )
     stored = spark.table(names["flights_table"])
-    write_table(
-        airline_daily_counts(stored),
-        names["airline_table"],
-        f"{table_dir.rstrip('/')}/{AIRLINE_TABLE}",
-    )
-    write_table(
-        route_daily_counts(stored),
-        names["route_table"],
-        f"{table_dir.rstrip('/')}/{ROUTE_TABLE}",
+    run_concurrently(
+        [
+            partial(
+                write_table,
+                airline_daily_counts(stored),
+                names["airline_table"],
+                f"{table_dir.rstrip('/')}/{AIRLINE_TABLE}",
+            ),
+            partial(
+                write_table,
+                route_daily_counts(stored),
+                names["route_table"],
+                f"{table_dir.rstrip('/')}/{ROUTE_TABLE}",
+            ),
+        ]
     )
     return {sink: spark.table(name) for sink, name in names.items()}
 
@@ -122,15 +132,26 @@ def publish_files(
     """Replace ``flights.csv``, ``flights.parquet`` and ``flights.json`` under ``out_dir``.
 
     ``clustered`` must already hold each day in one partition (see
-    ``cluster_by_day``), which gives one file per day folder. Returns what
-    each folder reads back.
+    ``cluster_by_day``), which gives one file per day folder. The writes are
+    independent and run as concurrent Spark jobs: each is bounded by the task
+    writing its largest day, so running them side by side keeps that bound
+    from adding up three times. Returns what each folder reads back.
     """
-    outputs = {}
-    for fmt in formats:
-        path = f"{out_dir.rstrip('/')}/{EXPORT_FOLDERS[fmt]}"
-        write_partitioned(clustered, path, fmt, one_file_per_day=False)
-        outputs[fmt] = read_partitioned(spark, path, fmt)
-    return outputs
+    paths = {fmt: f"{out_dir.rstrip('/')}/{EXPORT_FOLDERS[fmt]}" for fmt in formats}
+    run_concurrently(
+        [
+            partial(write_partitioned, clustered, path, fmt, one_file_per_day=False)
+            for fmt, path in paths.items()
+        ]
+    )
+    return {fmt: read_partitioned(spark, path, fmt) for fmt, path in paths.items()}
+
+
+def run_concurrently(actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure."""
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
 
 
 def scan_and_shift(
