@@ -29,8 +29,7 @@ lacks. Output paths that overlap the input are refused before anything runs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +52,7 @@ from skyledger.schema import (
     ROUTE_TABLE,
     ROW_SHIFT_DAYS,
 )
-from skyledger.session import checkpoint_dir, refuse_overlap
+from skyledger.session import checkpoint_dir, refuse_overlap, run_concurrently
 from skyledger.sinks.files import read_partitioned, write_partitioned
 from skyledger.sinks.tables import ensure_database, quote_name, write_table
 from skyledger.sources.json_files import scan_flight_json
@@ -147,13 +146,6 @@ def publish_files(
     return {fmt: read_partitioned(spark, path, fmt) for fmt, path in paths.items()}
 
 
-def run_concurrently(actions: Sequence[Callable[[], None]]) -> None:
-    """Run independent Spark actions as concurrent jobs; re-raise the first failure."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        for future in [pool.submit(action) for action in actions]:
-            future.result()
-
-
 def scan_and_shift(
     spark: SparkSession,
     input_paths: str | list[str],

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -71,3 +73,14 @@ def refuse_overlap(inputs: str | list[str], outputs: str | list[str]) -> None:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex
+
+
+def run_concurrently(actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions as concurrent jobs; re-raise the first failure.
+
+    Jobs submitted from several threads share the cluster, so a job waiting
+    on its slowest task leaves the other jobs' tasks free to run.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+        for future in [pool.submit(action) for action in actions]:
+            future.result()
