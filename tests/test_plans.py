@@ -42,9 +42,12 @@ def test_previews_are_top_k(spark, sf001):
 def test_one_day_read_prunes_partitions(spark, sf001, scratch):
     path = os.path.join(scratch, "parquet")
     write_flights_parquet(jobs.shifted_flights(spark, sf001), path)
-    text = plan(read_day_partition(spark, path, dt.date(2021, 5, 23)))
-    line = next(ln for ln in text.splitlines() if "PartitionFilters" in ln)
-    assert "flight_date" in line and "2021-05-23" in line
+    df = read_day_partition(spark, path, dt.date(2021, 5, 23))
+    text = plan(df)
+    location = next(ln for ln in text.splitlines() if ln.startswith("Location"))
+    assert location.rstrip("]").endswith("flight_date=2021-05-23")
+    assert all("flight_date=2021-05-23" in f for f in df.inputFiles())
+    assert read_day_partition(spark, path, dt.date(1999, 1, 1)).count() == 0
 
 
 def test_day_layout_shuffles_by_day_not_to_one_task(spark, sf001):
