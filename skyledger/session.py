@@ -16,14 +16,20 @@ _SCHEME_SEP = "://"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, the shared folder set by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a private folder is
-    made and set; on a cluster the setting must name shared storage.
+    When a local-mode session (a single machine, as in tests) names none, a
+    private folder is made and set. On a cluster the setting must name shared
+    storage, and its absence is an error: a folder on one machine would not
+    be seen by the executors.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
+            )
         configured = tempfile.mkdtemp(prefix="skyledger-checkpoints-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir()
