@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.counts import airline_daily_counts, route_daily_counts
 from skyledger.operators.file_dates import with_file_date, with_source_date
+from skyledger.operators.lateness import landing_delays, late_rows_by_file
 from skyledger.operators.ordering import (
     PREVIEW_ROWS,
     flight_preview,
@@ -123,6 +124,19 @@ try_strptime(
 LISTED_SOURCE_DATES_SQL = f"""
 SELECT folder, file_name, {_NAME_DATE} AS source_date FROM file_landings
 """
+LATE_ROWS_BY_FILE_SQL = f"""
+SELECT source_file, any_value({_NAME_DATE.replace("file_name", "source_file")}) AS file_date,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE {_NAME_DATE.replace("file_name", "source_file")} - flight_date > 7) AS n_late,
+       max({_NAME_DATE.replace("file_name", "source_file")} - flight_date) AS max_days_late
+FROM flight_records GROUP BY source_file
+"""
+LANDING_DELAYS_SQL = f"""
+SELECT folder, file_name, {_NAME_DATE} AS source_date,
+       CAST(timezone('UTC', landed_at) AS DATE) AS landed_day,
+       CAST(timezone('UTC', landed_at) AS DATE) - {_NAME_DATE} AS delay_days
+FROM file_landings
+"""
 LISTED_FILE_DATES_SQL = f"""
 SELECT folder, file_name, {_NAME_DATE} AS source_date,
        {_NAME_DATE} + 723 AS file_date
@@ -271,3 +285,13 @@ def listed_file_dates(
 ) -> DataFrame:
     """Each listed object with the date in its name and that date moved ``days`` days."""
     return with_file_date(file_listing(spark, data_dir), days)
+
+
+def late_rows_per_input_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per input file of flight_records: rows, late rows and the largest lateness in days."""
+    return late_rows_by_file(flight_records(spark, data_dir))
+
+
+def landing_delay_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed object: days between the date in its name and its UTC landing day."""
+    return landing_delays(file_listing(spark, data_dir))

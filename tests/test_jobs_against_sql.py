@@ -25,6 +25,8 @@ CASES = [
     (jobs.one_day_from_parquet, jobs.ONE_DAY_FROM_PARQUET_SQL, False),
     (jobs.listed_source_dates, jobs.LISTED_SOURCE_DATES_SQL, False),
     (jobs.listed_file_dates, jobs.LISTED_FILE_DATES_SQL, False),
+    (jobs.late_rows_per_input_file, jobs.LATE_ROWS_BY_FILE_SQL, False),
+    (jobs.landing_delay_per_file, jobs.LANDING_DELAYS_SQL, False),
 ]
 
 
@@ -45,6 +47,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.lossless_csv_export,
     jobs.json_export,
     jobs.listed_file_dates,
+    jobs.late_rows_per_input_file,
 )]
 
 
