@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.counts import airline_daily_counts, route_daily_counts
 from skyledger.operators.file_dates import with_file_date, with_source_date
-from skyledger.operators.lateness import landing_delays, late_rows_by_file
+from skyledger.operators.lateness import landing_delays, late_rows_by_file, repeated_rows_by_day
 from skyledger.operators.ordering import (
     PREVIEW_ROWS,
     flight_preview,
@@ -137,6 +137,23 @@ SELECT folder, file_name, {_NAME_DATE} AS source_date,
        CAST(timezone('UTC', landed_at) AS DATE) - {_NAME_DATE} AS delay_days
 FROM file_landings
 """
+REPEATED_ROWS_BY_DAY_SQL = f"""
+WITH distinct_rows AS (
+    SELECT *, count(*) AS copies FROM ({_SHIFTED}) GROUP BY ALL
+), per_day AS (
+    SELECT flight_date, sum(copies) AS n_rows, count(*) AS n_distinct_rows
+    FROM distinct_rows GROUP BY flight_date
+), reused AS (
+    SELECT flight_date, count(*) AS n_reused_ids FROM (
+        SELECT flight_date, id FROM distinct_rows WHERE id IS NOT NULL
+        GROUP BY flight_date, id HAVING count(*) > 1
+    ) GROUP BY flight_date
+)
+SELECT p.flight_date, CAST(p.n_rows AS BIGINT) AS n_rows, p.n_distinct_rows,
+       CAST(p.n_rows - p.n_distinct_rows AS BIGINT) AS n_repeated,
+       coalesce(r.n_reused_ids, 0) AS n_reused_ids
+FROM per_day p LEFT JOIN reused r ON p.flight_date IS NOT DISTINCT FROM r.flight_date
+"""
 LISTED_FILE_DATES_SQL = f"""
 SELECT folder, file_name, {_NAME_DATE} AS source_date,
        {_NAME_DATE} + 723 AS file_date
@@ -295,3 +312,8 @@ def late_rows_per_input_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_delay_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed object: days between the date in its name and its UTC landing day."""
     return landing_delays(file_listing(spark, data_dir))
+
+
+def repeated_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shifted day: rows, distinct rows, exact repeats and reused ids."""
+    return repeated_rows_by_day(shifted_flights(spark, data_dir))

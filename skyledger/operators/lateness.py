@@ -54,3 +54,40 @@ def landing_delays(listing: DataFrame) -> DataFrame:
         landed_day.alias("landed_day"),
         F.datediff(landed_day, source_date).alias("delay_days"),
     )
+
+
+def repeated_rows_by_day(shifted: DataFrame) -> DataFrame:
+    """Per shifted day: rows, distinct rows, exact repeats and ids reused with other values.
+
+    Every output keeps repeated rows by design; this report shows how many
+    there are. Distinct rows are found by grouping on all declared columns
+    (a shuffle hashed on the whole row, so no single day or id concentrates
+    in one task); the per-day and per-id counts are then map-side-combined.
+    ``n_reused_ids`` counts non-null ids that appear in two or more distinct
+    rows on that day. Null values compare equal, as in the daily counts.
+    """
+    columns = shifted.columns
+    distinct_rows = shifted.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    per_day = distinct_rows.groupBy("flight_date").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct_rows")
+    )
+    reused = (
+        distinct_rows.filter(F.col("id").isNotNull())
+        .groupBy("flight_date", "id")
+        .agg(F.count(F.lit(1)).alias("versions"))
+        .filter(F.col("versions") > 1)
+        .groupBy("flight_date")
+        .agg(F.count(F.lit(1)).alias("n_reused_ids"))
+    )
+    joined = per_day.join(
+        reused.withColumnRenamed("flight_date", "day"),
+        per_day["flight_date"].eqNullSafe(F.col("day")),
+        "left",
+    )
+    return joined.select(
+        "flight_date",
+        "n_rows",
+        "n_distinct_rows",
+        (F.col("n_rows") - F.col("n_distinct_rows")).alias("n_repeated"),
+        F.coalesce(F.col("n_reused_ids"), F.lit(0)).alias("n_reused_ids"),
+    )

@@ -27,6 +27,7 @@ CASES = [
     (jobs.listed_file_dates, jobs.LISTED_FILE_DATES_SQL, False),
     (jobs.late_rows_per_input_file, jobs.LATE_ROWS_BY_FILE_SQL, False),
     (jobs.landing_delay_per_file, jobs.LANDING_DELAYS_SQL, False),
+    (jobs.repeated_rows_per_day, jobs.REPEATED_ROWS_BY_DAY_SQL, False),
 ]
 
 
@@ -48,6 +49,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.json_export,
     jobs.listed_file_dates,
     jobs.late_rows_per_input_file,
+    jobs.repeated_rows_per_day,
 )]
 
 
