@@ -36,13 +36,24 @@ from skyledger.sinks.tables import create_swapped_table, quote_name, replace_by_
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _source_reader(spark: SparkSession, pattern: str | None, max_files_per_trigger: int | None):
+def _source_reader(
+    spark: SparkSession,
+    pattern: str | None,
+    max_files_per_trigger: int | None,
+    source_options: dict[str, str] | None = None,
+):
+    """A file-source reader over a landing folder.
+
+    ``source_options`` pass through to Spark's file source, for example
+    ``cleanSource`` with ``sourceArchiveDir`` to move processed files out of
+    a large landing folder, or ``maxFileAge``.
+    """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader
+    return reader.options(**(source_options or {}))
 
 
 def landing_flights(
@@ -51,13 +62,14 @@ def landing_flights(
     days: int = ROW_SHIFT_DAYS,
     pattern: str | None = LANDING_PATTERN,
     max_files_per_trigger: int | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> DataFrame:
     """A stream of flight rows from newly landed files, dates shifted ``days`` days.
 
     Lines are read exactly as the batch scan reads them (declared schema,
     permissive defaults).
     """
-    reader = _source_reader(spark, pattern, max_files_per_trigger)
+    reader = _source_reader(spark, pattern, max_files_per_trigger, source_options)
     return shift_flight_dates(reader.schema(FLIGHT_SCHEMA).json(landing_dir), days)
 
 
@@ -74,6 +86,7 @@ def start_flight_ingest(
     days: int = ROW_SHIFT_DAYS,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Append the rows of each newly landed file to the day-partitioned detail table.
 
@@ -87,7 +100,13 @@ def start_flight_ingest(
         f"CREATE TABLE IF NOT EXISTS {quote_name(table)} ({PARTITIONED_SCHEMA.toDDL()}) "
         f"USING parquet PARTITIONED BY ({DATE_COLUMN}) LOCATION '{table_path}'"
     )
-    rows = landing_flights(spark, landing_dir, days, max_files_per_trigger=max_files_per_trigger)
+    rows = landing_flights(
+        spark,
+        landing_dir,
+        days,
+        max_files_per_trigger=max_files_per_trigger,
+        source_options=source_options,
+    )
     writer = (
         rows.select(*PARTITIONED_COLUMNS)
         .writeStream.partitionBy(DATE_COLUMN)
@@ -106,6 +125,7 @@ def start_daily_counts(
     days: int = ROW_SHIFT_DAYS,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Keep the flight counts per ``keys`` current in ``table`` as files land.
 
@@ -123,7 +143,13 @@ def start_daily_counts(
     def publish(counts: DataFrame, batch_id: int) -> None:
         replace_by_swap(spark, table, counts)
 
-    rows = landing_flights(spark, landing_dir, days, max_files_per_trigger=max_files_per_trigger)
+    rows = landing_flights(
+        spark,
+        landing_dir,
+        days,
+        max_files_per_trigger=max_files_per_trigger,
+        source_options=source_options,
+    )
     writer = (
         count_by(rows, keys)
         .writeStream.outputMode("complete")
@@ -142,6 +168,7 @@ def start_restage(
     trigger: dict | None = None,
     pattern: str | None = LANDING_PATTERN,
     max_files_per_trigger: int | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Copy each newly landed file's lines, unchanged, under ``dest/file_date=...``.
 
@@ -149,7 +176,9 @@ def start_restage(
     ``days``, or null. The text sink's metadata log makes each file's copy
     appear exactly once.
     """
-    reader = _source_reader(spark, pattern, max_files_per_trigger).option("lineSep", "\n")
+    reader = _source_reader(spark, pattern, max_files_per_trigger, source_options).option(
+        "lineSep", "\n"
+    )
     lines = reader.text(landing_dir).select(
         F.col("value").alias("line"),
         file_date_of_name(F.col("_metadata.file_name"), days).alias("file_date"),
@@ -171,6 +200,7 @@ def start_file_exports(
     trigger: dict | None = None,
     formats: tuple[str, ...] = ("csv", "parquet", "json"),
     max_files_per_trigger: int | None = None,
+    source_options: dict[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Append newly landed rows to day-partitioned CSV, Parquet and JSON folders.
 
@@ -180,7 +210,13 @@ def start_file_exports(
     """
     queries = []
     for fmt in formats:
-        rows = landing_flights(spark, landing_dir, days, max_files_per_trigger=max_files_per_trigger)
+        rows = landing_flights(
+            spark,
+            landing_dir,
+            days,
+            max_files_per_trigger=max_files_per_trigger,
+            source_options=source_options,
+        )
         writer = (
             rows.select(*PARTITIONED_COLUMNS)
             .writeStream.format(fmt)
