@@ -17,7 +17,7 @@ that has one row per block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.schema import LANDING_PATTERN
@@ -39,7 +39,7 @@ def _relative_name(file_path: str, root: str) -> F.Column:
     return F.when(pos > 0, rest).otherwise(F.substring_index(col, "/", -1))
 
 
-def _line_reader(spark: SparkSession, pattern: str | None, recursive: bool):
+def _line_reader(spark: SparkSession, pattern: str | None, recursive: bool) -> DataFrameReader:
     """A text reader splitting on line feeds only, limited to files matching ``pattern``."""
     reader = spark.read.option("lineSep", "\n")
     if pattern:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from skyledger.functions.dates import file_date_of_name
 from skyledger.operators.counts import count_by
@@ -41,7 +41,7 @@ def _source_reader(
     pattern: str | None,
     max_files_per_trigger: int | None,
     source_options: dict[str, str] | None = None,
-):
+) -> DataStreamReader:
     """A file-source reader over a landing folder.
 
     ``source_options`` pass through to Spark's file source, for example

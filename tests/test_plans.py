@@ -84,3 +84,8 @@ def test_exports_from_checkpoint_do_not_shuffle(spark, sf001):
     clustered = checkpoint_by_day(jobs.shifted_flights(spark, sf001))
     text = plan(clustered)
     assert "Exchange" not in text and "Scan ExistingRDD" in text
+
+
+def test_split_large_days_rebalances(spark, sf001):
+    text = plan(cluster_by_day(jobs.shifted_flights(spark, sf001), split_large_days=True))
+    assert "REBALANCE_PARTITIONS_BY_COL" in text
