@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--tables", help="table storage folder (default <output>/tables)")
     p.add_argument("--database", default=DATABASE)
     p.add_argument("--days", type=int, default=ROW_SHIFT_DAYS)
+    p.add_argument("--split-large-days", action="store_true", help="allow several files for a very large day")
 
     p = command("warehouse", "replace the detail table and both summary tables")
     p.add_argument("--tables", required=True)
@@ -68,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     p = command("files", "replace the CSV, Parquet and JSON folders, one file per day")
     p.add_argument("--output", required=True)
     p.add_argument("--days", type=int, default=ROW_SHIFT_DAYS)
+    p.add_argument("--split-large-days", action="store_true", help="allow several files for a very large day")
 
     p = command("restage", "copy landing files into folders named by the date in their names")
     p.add_argument("--output", required=True)
@@ -122,11 +124,16 @@ def run(spark: SparkSession, argv: Sequence[str]) -> DataFrame:
     """Run one command and return its result DataFrame."""
     a = _parser().parse_args(list(argv))
     if a.command == "full-refresh":
-        return flight_full_refresh(spark, a.input, a.output, a.database, a.days, a.tables)
+        return flight_full_refresh(
+            spark, a.input, a.output, a.database, a.days, a.tables,
+            split_large_days=a.split_large_days,
+        )
     if a.command == "warehouse":
         return files_to_warehouse(spark, a.input, a.tables, a.database, a.days)
     if a.command == "files":
-        return files_to_partitioned_files(spark, a.input, a.output, a.days)
+        return files_to_partitioned_files(
+            spark, a.input, a.output, a.days, split_large_days=a.split_large_days
+        )
     if a.command == "restage":
         return restage_by_file_date(spark, a.input, a.output, a.days)
     if a.command == "staged-refresh":

@@ -156,16 +156,22 @@ def scan_and_shift(
     return shift_flight_dates(scan_flight_json(spark, input_paths, pattern=pattern), days)
 
 
-def checkpoint_by_day(shifted: DataFrame, num_days: int | None = None) -> DataFrame:
+def checkpoint_by_day(
+    shifted: DataFrame, num_days: int | None = None, split_large_days: bool = False
+) -> DataFrame:
     """Cluster rows by day and checkpoint them to the shared checkpoint folder.
 
     With ``num_days`` known, up to twice that many partitions are used (at
     least the session's shuffle partitions, at most the cluster's task
     slots), so that on a large cluster most days get a task of their own
-    while a small one does not run hundreds of near-empty tasks.
+    while a small one does not run hundreds of near-empty tasks. With
+    ``split_large_days`` the rows are rebalanced instead, so a very large day
+    is spread over several tasks (and files).
     """
     spark = shifted.sparkSession
     checkpoint_dir(spark)
+    if split_large_days:
+        return cluster_by_day(shifted, split_large_days=True).checkpoint(eager=True)
     num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     if num_days:
         slots = spark.sparkContext.defaultParallelism
@@ -201,13 +207,17 @@ def files_to_partitioned_files(
     out_dir: str,
     days: int = ROW_SHIFT_DAYS,
     pattern: str | None = LANDING_PATTERN,
+    split_large_days: bool = False,
 ) -> DataFrame:
     """Convert landing files into day-partitioned CSV, Parquet and JSON, one file per day.
 
-    Returns (sink, n_rows) for 'csv', 'parquet' and 'json'.
+    With ``split_large_days`` a very large day may span several files, and
+    its writing several tasks. Returns (sink, n_rows) for 'csv', 'parquet'
+    and 'json'.
     """
     refuse_overlap(input_paths, out_dir)
-    clustered = checkpoint_by_day(scan_and_shift(spark, input_paths, days, pattern))
+    shifted = scan_and_shift(spark, input_paths, days, pattern)
+    clustered = checkpoint_by_day(shifted, split_large_days=split_large_days)
     return rows_per_output(publish_files(spark, clustered, out_dir))
 
 
@@ -219,11 +229,14 @@ def flight_full_refresh(
     days: int = ROW_SHIFT_DAYS,
     table_dir: str | None = None,
     pattern: str | None = LANDING_PATTERN,
+    split_large_days: bool = False,
 ) -> DataFrame:
     """The whole job: replace three catalog tables and three day-partitioned folders.
 
     Tables are stored under ``table_dir`` (default ``<out_dir>/tables``).
-    Returns (sink, n_rows) for all six outputs, counted by reading each back.
+    The folders hold one file per day unless ``split_large_days`` lets a
+    very large day span several. Returns (sink, n_rows) for all six outputs,
+    counted by reading each back.
     """
     table_dir = table_dir or f"{out_dir.rstrip('/')}/tables"
     refuse_overlap(input_paths, [out_dir, table_dir])
@@ -232,7 +245,8 @@ def flight_full_refresh(
     outputs = publish_tables(spark, shifted, table_dir, database)
     stored = outputs["flights_table"].select(*FLIGHT_COLUMNS)
     num_days = count_partitions(spark, _table_names(database)["flights_table"])
-    outputs.update(publish_files(spark, checkpoint_by_day(stored, num_days), out_dir))
+    clustered = checkpoint_by_day(stored, num_days, split_large_days)
+    outputs.update(publish_files(spark, clustered, out_dir))
     return rows_per_output(outputs)
 
 

@@ -88,3 +88,9 @@ def test_restage_law_and_staged_refresh(spark, scratch):
         spark, src, os.path.join(scratch, "staged2"), os.path.join(scratch, "out"), database="staged_tests"
     ))
     assert result["flights_table"] == 8 and result["airline_table"] == 7
+
+
+def test_split_large_days_keeps_every_row(spark, scratch):
+    src = write_landing(os.path.join(scratch, "landing"), FILES)
+    result = counts(files_to_partitioned_files(spark, src, os.path.join(scratch, "out"), split_large_days=True))
+    assert result == {"csv": 8, "parquet": 8, "json": 8}
