@@ -32,3 +32,18 @@ def test_work_dirs_are_unique_and_under_the_checkpoint_folder(spark):
     root = checkpoint_dir(spark)
     a, b = work_dir(spark, "x"), work_dir(spark, "x")
     assert a != b and a.startswith(root.rstrip("/")) and b.startswith(root.rstrip("/"))
+
+
+def test_run_concurrently_runs_all_and_reraises():
+    from skyledger.session import run_concurrently
+
+    done = []
+    run_concurrently([lambda: done.append(1), lambda: done.append(2)])
+    assert sorted(done) == [1, 2]
+
+    def fail():
+        raise RuntimeError("write failed")
+
+    with pytest.raises(RuntimeError, match="write failed"):
+        run_concurrently([lambda: done.append(3), fail])
+    assert 3 in done
