@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.chat import format_conversations, read_back
 from skyledger.llm.decontaminate import match_passages
+from skyledger.llm.minhash import near_duplicates
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.warc import plan_records, read_warc, write_warc
 from skyledger.session import work_dir
@@ -69,3 +70,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         _sha256(F.col("loss_text")).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the group of documents that share four fifths of their four-word shingles with it, directly or over others."""
+    found = near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
