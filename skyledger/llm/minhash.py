@@ -13,6 +13,7 @@ components are, with ever more nodes of a bucket until all are covered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import comb
 
 import numpy as np
@@ -25,32 +26,38 @@ from skyledger.llm.components import connected_components
 from skyledger.llm.shingles import WordHashes, scramble, shingle_set
 from skyledger.llm.storage import stored
 
-#: A pair at the threshold of 0.8 shares no band with probability (1 - 0.8 ** 4) ** 24, three in a million.
-BANDS, BAND_ROWS = 24, 4
+#: A pair at a similarity of 0.8 shares no band with probability (1 - 0.8 ** 8) ** 48, one in seven thousand,
+#: and one at 0.85 in four million; one at 0.35, of texts around a common passage, shares one in a hundred times.
+BANDS, BAND_ROWS = 48, 8
+#: Hashes of the signature that verification compares.
 HASHES = 128
 BATCH = 16
 #: Posterior probability of a link below which a candidate pair is given up.
 MISS = 1e-6
 #: Shingles hashed at once, which bounds the memory that a very long text takes.
-BLOCK = 4096
+BLOCK = 1024
+#: Nodes whose keys, 60 bytes each, may be broadcast to fetch their texts; more are joined by a shuffle.
+BROADCAST_NODES = 250_000
 
 _random = np.random.default_rng(20)
-_FACTORS = _random.integers(0, 1 << 63, HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _random.integers(0, 1 << 63, HASHES, np.uint64)
+_FACTORS = _random.integers(0, 1 << 31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32)
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set, cut to 32 bits."""
-    least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(shingles), BLOCK):
-        block = shingles[at : at + BLOCK]
-        least = np.minimum(least, (_FACTORS[:, None] * block + _SHIFTS[:, None]).min(axis=1))
-    return (least >> np.uint64(32)).astype("<u4")
+    """The smallest value of each hash function over a set of hashed shingles."""
+    values = shingles.astype(np.uint32)
+    least = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(values), BLOCK):
+        block = np.multiply.outer(_FACTORS, values[at : at + BLOCK])
+        block += _SHIFTS[:, None]
+        np.minimum(least, block.min(axis=1), out=least)
+    return least
 
 
 def band_keys(values: np.ndarray) -> np.ndarray:
     """One 64-bit key per band; keys of different bands differ."""
-    rows = values[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS).astype(np.uint64)
+    rows = values.reshape(BANDS, BAND_ROWS).astype(np.uint64)
     key = np.arange(1, BANDS + 1, dtype=np.uint64)
     for k in range(BAND_ROWS):
         key = scramble(key * np.uint64(0x9E3779B97F4A7C15) + rows[:, k])
@@ -81,7 +88,7 @@ def _fingerprints(size: int):
                 sizes.append(len(found))
                 values = signature(found) if len(found) else None
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                signatures.append(None if values is None else values.tobytes())
+                signatures.append(None if values is None else values[:HASHES].tobytes())
                 bands.append(None if values is None else band_keys(values))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("digest"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
@@ -100,8 +107,7 @@ def _pruned(threshold: float):
             alive = np.arange(batch.num_rows)
             matches = np.zeros(batch.num_rows, int)
             for n, fewest in steps if batch.num_rows else []:
-                # Hashes outside the bands come first: those of a shared band are equal anyway.
-                part = slice(HASHES - n, HASHES - n + BATCH)
+                part = slice(n - BATCH, n)
                 matches[alive] += (sides[0][alive, part] == sides[1][alive, part]).sum(axis=1)
                 alive = alive[matches[alive] >= fewest]
             yield batch.select(["a", "b"]).take(pa.array(alive))
@@ -128,30 +134,30 @@ def _verified(size: int, threshold_percent: int):
     return run
 
 
-class _Linker:
-    """Verifies candidate pairs of nodes."""
+def _candidates(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+    """Signature and text of each node that shares a bucket with another."""
+    wanted = stored(nodes.select("node", "digest").join(members.select("node").distinct(), "node"), "wanted")
+    keys = F.broadcast(wanted) if wanted.count() <= BROADCAST_NODES else wanted
+    texts = docs.join(keys, "digest").groupBy("node").agg(F.first("text").alias("text"))
+    return stored(nodes.select("node", "signature").join(texts, "node"), "candidates")
 
-    def __init__(self, docs: DataFrame, nodes: DataFrame, size: int, threshold_percent: int):
-        self.docs, self.nodes, self.size, self.percent = docs, nodes, size, threshold_percent
-        self.kind = "a binary, b binary"
 
-    def links(self, pairs: DataFrame) -> DataFrame:
-        of = lambda side: self.nodes.select(F.col("node").alias(side), F.col("signature").alias(f"s{side}"))
-        likely = stored(pairs.join(of("a"), "a").join(of("b"), "b").select("a", "b", "sa", "sb").mapInArrow(_pruned(self.percent / 100), self.kind), "likely")
-        used = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-        wanted = self.nodes.select("node", "digest").join(used, "node")
-        texts = stored(self.docs.join(wanted, "digest").dropDuplicates(["node"]).select("node", "text"), "texts")
-        text = lambda side: texts.select(F.col("node").alias(side), F.col("text").alias(f"t{side}"))
-        return likely.join(text("a"), "a").join(text("b"), "b").select("a", "b", "ta", "tb").mapInArrow(_verified(self.size, self.percent), self.kind)
+def _verify(pairs: DataFrame, candidates: DataFrame, size: int, threshold_percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes that are similar enough."""
+    of = lambda side, column: candidates.select(F.col("node").alias(side), F.col(column).alias(f"{column[0]}{side}"))
+    signed = pairs.join(of("a", "signature"), "a").join(of("b", "signature"), "b").select("a", "b", "sa", "sb")
+    likely = stored(signed.mapInArrow(_pruned(threshold_percent / 100), "a binary, b binary"), "likely")
+    texts = likely.join(of("a", "text"), "a").join(of("b", "text"), "b").select("a", "b", "ta", "tb")
+    return texts.mapInArrow(_verified(size, threshold_percent), "a binary, b binary")
 
 
-def _all_links(members: DataFrame, linker: _Linker) -> DataFrame | None:
-    """Links that connect the nodes as all links between them would; null if there are none.
+def _all_links(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect the nodes as all links between them would.
 
     ``members`` has (bucket, node, n, pivot) for the buckets of two nodes or more.
     """
     first = members.groupBy("node").agg(F.min("pivot").alias("b")).where("b != node").select(F.col("node").alias("a"), "b")
-    links = stored(linker.links(first), "verified")
+    links = stored(verify(first), "verified")
     # A node's place in [0, 1) decides when it is compared with all others of its buckets.
     place = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
     members = members.withColumn("place", place)
@@ -169,7 +175,7 @@ def _all_links(members: DataFrame, linker: _Linker) -> DataFrame | None:
             chosen = chosen | (F.col("node") == F.col("pivot"))
         pivots = now.where(chosen).select("bucket", F.col("node").alias("b"), F.col("label").alias("lb"))
         pairs = now.join(pivots, "bucket").where("label != lb").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        links = stored(links.union(linker.links(pairs)), "verified")
+        links = stored(links.union(verify(pairs)), "verified")
         members, covered = now.drop("label"), reach
 
 
@@ -196,7 +202,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
     members = stored(buckets.join(shared, "bucket"), "members")
-    labels = connected_components(_all_links(members, _Linker(source.select("digest", "text"), nodes, shingle_words, threshold_percent)))
+    candidates = _candidates(source.select("digest", "text"), nodes, members)
+    labels = connected_components(_all_links(members, lambda pairs: _verify(pairs, candidates, shingle_words, threshold_percent)))
     grouped = nodes.select("node", "doc_id").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "doc_id")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     members_of = stored(grouped.select("node", "component").join(smallest, "component"), "groups")
