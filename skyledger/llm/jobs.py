@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.chat import format_conversations, read_back
 from skyledger.llm.decontaminate import match_passages
+from skyledger.llm.language import fold, identify, train
 from skyledger.llm.minhash import near_duplicates
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.surrogates import pseudonymise
 from skyledger.llm.warc import plan_records, read_warc, write_warc
 from skyledger.session import work_dir
 
+#: Makes the surrogates of these jobs repeatable. A key that is kept secret keeps others from recomputing them.
+SURROGATE_KEY = "skyledger"
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -76,3 +81,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the group of documents that share four fifths of their four-word shingles with it, directly or over others."""
     found = near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by a model that learns from four of five folds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(fold(F.col("doc_id")) == 0, F.lit(False))
+    model = train(docs.where(fold(F.col("doc_id")) != 0))
+    return identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates."""
+    return pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
