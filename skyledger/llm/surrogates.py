@@ -31,6 +31,9 @@ PATTERNS = {
 #: The card pattern's group is the only one, so its reference keeps its number.
 ANY = "|".join(PATTERNS.values())
 
+#: Every match but a person's name holds one of these.
+NEEDED = "[0-9@=:]|AKIA|ASIA"
+
 #: Syllables that made-up names are put together from.
 LATIN = ["ba", "de", "fi", "go", "ha", "je", "ka", "lo", "mi", "nu", "pe", "ra", "si", "to", "vu", "za"]
 CYRILLIC = ["ба", "де", "фи", "го", "ха", "же", "ка", "ло", "ми", "ну", "пе", "ра", "си", "то", "ву", "за"]
@@ -130,7 +133,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     docs = without(docs, ["n_entities"])
     body = F.col(f"`{text}`")
     found = F.regexp_extract_all(body, F.lit(ANY), F.lit(0))
-    touched = docs.where(body.rlike(ANY))
+    # Few texts hold any of the characters that a match needs; only those meet the full pattern.
+    suspect = body.rlike(NEEDED) | body.rlike(PATTERNS["person"])
+    has_any = F.coalesce(F.when(suspect, body.rlike(ANY)), F.lit(False))
+    touched = docs.where(has_any)
     places = stored(touched.select(F.sha2(body, 256).alias("digest"), found.alias("found")).distinct().select("digest", F.posexplode("found").alias("at", "value")), "entities")
     table = assign_surrogates(places.select("value").distinct(), key)
     by_text = places.join(table, "value").groupBy("digest").agg(F.array_sort(F.collect_list(F.struct("at", "surrogate"))).alias("_surrogates"))
@@ -138,4 +144,4 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     replaced = F.array_join(F.zip_with(pieces, "_surrogates", lambda p, s: F.concat(p, F.coalesce(s["surrogate"], F.lit("")))), "")
     names = [F.col(f"`{c}`") for c in docs.columns]
     changed = touched.join(by_text, F.sha2(body, 256) == F.col("digest")).select(*[replaced.alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns], F.size("_surrogates").alias("n_entities"))
-    return docs.where(~F.coalesce(body.rlike(ANY), F.lit(False))).select(*names, F.lit(0).alias("n_entities")).unionByName(changed)
+    return docs.where(~has_any).select(*names, F.lit(0).alias("n_entities")).unionByName(changed)
