@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.chat import format_conversations, read_back
 from skyledger.llm.decontaminate import match_passages
+from skyledger.llm.embeddings import near_vectors
 from skyledger.llm.language import fold, identify, train
 from skyledger.llm.minhash import near_duplicates
 from skyledger.llm.packing import pack_documents
@@ -94,3 +95,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data and secrets replaced by surrogates."""
     return pseudonymise(_table(spark, data_dir, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its links to vectors of the same label with a cosine of 0.98 or more, and the group they form."""
+    found = near_vectors(_table(spark, data_dir, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
