@@ -13,6 +13,7 @@ from skyledger.llm.chat import format_conversations, read_back
 from skyledger.llm.decontaminate import match_passages
 from skyledger.llm.embeddings import near_vectors
 from skyledger.llm.language import fold, identify, train
+from skyledger.llm.maxent import score_texts
 from skyledger.llm.minhash import near_duplicates
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.surrogates import pseudonymise
@@ -101,3 +102,11 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector, its links to vectors of the same label with a cosine of 0.98 or more, and the group they form."""
     found = near_vectors(_table(spark, data_dir, "embeddings"))
     return found.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under a language model that learns from four of five folds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
+    scored = score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
