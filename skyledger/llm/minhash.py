@@ -169,7 +169,7 @@ def _all_links(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
         now = stored(now.where(F.col("n") > covered).join(mixed, "bucket"), "open")
         if now.isEmpty():
             return links
-        reach = 8 * covered or 4
+        reach = 32 * covered or 32
         chosen = (F.col("place") * F.col("n") < reach) & (F.col("place") * F.col("n") >= covered)
         if not covered:
             chosen = chosen | (F.col("node") == F.col("pivot"))
