@@ -16,6 +16,7 @@ from skyledger.llm.language import fold, identify, train
 from skyledger.llm.maxent import score_texts
 from skyledger.llm.minhash import near_duplicates
 from skyledger.llm.packing import pack_documents
+from skyledger.llm.repeats import remove_repeats
 from skyledger.llm.surrogates import pseudonymise
 from skyledger.llm.warc import plan_records, read_warc, write_warc
 from skyledger.session import work_dir
@@ -110,3 +111,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold(F.col("doc_id")) == 1, F.lit(False))
     scored = score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it stands in strings of 50 bytes that an earlier document also holds."""
+    found = remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
