@@ -26,7 +26,8 @@ FREQUENT, CLASSES = 24, 64
 ROWS = 1 << 13
 #: Most frequent words, whose counts are broadcast; those of all others are joined.
 HEAD = 1 << 17
-TOKENS = 4096
+#: Words in a gradient step, and in a block of the scorer.
+TOKENS, BLOCK = 1024, 512
 END = b""
 MASK = np.uint64(CLASSES - 1)
 
@@ -84,15 +85,29 @@ class ClassModel:
         keys = [scramble(before + np.uint64(1)), scramble(second + np.uint64(2)), scramble(before * np.uint64(31) + second + np.uint64(3))]
         return np.stack([k % np.uint64(ROWS) for k in keys], axis=1).astype(np.int64)
 
-    def log_softmax(self, features: np.ndarray) -> np.ndarray:
-        w = self.weights
-        logits = w[ROWS] + w[features[:, 0]] + w[features[:, 1]] + w[features[:, 2]]
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        """Class logits with their largest at 0."""
+        logits = self.weights[features[:, 0]]
+        logits += self.weights[features[:, 1]]
+        logits += self.weights[features[:, 2]]
+        logits += self.weights[ROWS]
         logits -= logits.max(axis=1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        return logits
+
+    def log_probability(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Of each word's own class. Blocks are small enough for the matrices to stay in the cache."""
+        out = np.empty(len(classes))
+        for at in range(0, len(classes), BLOCK):
+            logits = self.logits(features[at : at + BLOCK])
+            own = logits[np.arange(len(logits)), classes[at : at + BLOCK]]
+            out[at : at + BLOCK] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        return out
 
     def step(self, features: np.ndarray, classes: np.ndarray, squares: np.ndarray, rate: float) -> None:
         """One gradient step with a step size that falls where a row was updated before."""
-        error = -np.exp(self.log_softmax(features))
+        error = self.logits(features)
+        np.exp(error, out=error)
+        error /= -error.sum(axis=1, keepdims=True)
         error[np.arange(len(classes)), classes] += 1
         rows = features.ravel()
         order = np.argsort(rows, kind="stable")
@@ -159,14 +174,14 @@ def _scorer(shared):
             for at in range(0, batch.num_rows, 64):
                 words, starts = _joined(batch.column("text").slice(at, 64).to_pylist(), codes)
                 features, classes = model.features(words, starts), model.classes(words)
-                given = np.concatenate([model.log_softmax(features[k : k + TOKENS])[np.arange(len(c)), c] for k in range(0, len(words), TOKENS) for c in [classes[k : k + TOKENS]]])
+                given = model.log_probability(features, classes)
                 place = np.minimum(np.searchsorted(head, words), max(0, len(head) - 1))
                 known = head[place] == words if len(head) else np.zeros(len(words), bool)
                 logs = np.where(known, head_logs[place], 0) if len(head) else np.zeros(len(words))
                 out["n_tokens"] += np.diff([*starts, len(words)]).tolist()
                 out["n_head"] += np.add.reduceat(known.astype(int), starts).tolist()
                 out["head_sum"] += np.add.reduceat(logs, starts).tolist()
-                out["class_sum"] += np.add.reduceat(given.astype(float) / np.log(10) - class_logs[classes], starts).tolist()
+                out["class_sum"] += np.add.reduceat(given / np.log(10) - class_logs[classes], starts).tolist()
                 for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(words)]):
                     out["rare"].append(words[a:b][~known[a:b]])
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
