@@ -46,9 +46,10 @@ def _source_reader(
 
     ``source_options`` pass through to Spark's file source, for example
     ``cleanSource`` with ``sourceArchiveDir`` to move processed files out of
-    a large landing folder, or ``maxFileAge``.
+    a large landing folder. No file is too old to be read: the source would
+    otherwise pass over files a week older than the newest one.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:

@@ -92,3 +92,16 @@ def test_exports_stream(spark, scratch):
         {fmt: read_partitioned(spark, os.path.join(out, folder), fmt) for fmt, folder in EXPORT_FOLDERS.items()}
     )
     assert {r.sink: r.n_rows for r in result.collect()} == {"csv": 7, "parquet": 7, "json": 7}
+
+
+def test_old_files_are_not_passed_over(spark, scratch):
+    watched = write_landing(os.path.join(scratch, "watched"), {"new.json": [record(1, "2019-05-01")]})
+    run = lambda: start_flight_ingest(spark, watched, "stream_old.flights", os.path.join(scratch, "table"), os.path.join(scratch, "cp"))
+    ensure_database(spark, "stream_old", os.path.join(scratch, "db"))
+    run().awaitTermination()
+    write_landing(watched, {"old.json": [record(2, "2019-05-01")]})
+    month = 30 * 24 * 3600
+    then = os.path.getmtime(os.path.join(watched, "new.json")) - month
+    os.utime(os.path.join(watched, "old.json"), (then, then))
+    run().awaitTermination()
+    assert spark.read.parquet(os.path.join(scratch, "table")).count() == 2
