@@ -111,27 +111,21 @@ def _joined(least: float, reach: float):
                 same = r["block_a"] == r["block_b"]
                 counts = [np.zeros(len(n), int) for n in names]
                 copies = [np.array(r["copies_a"]), np.array(r["copies_b"])]
-                root = list(range(len(x) + len(y)))
-
-                def top(i):
-                    while root[i] != i:
-                        root[i] = root[root[i]]
-                        i = root[i]
-                    return i
-
+                group = np.arange(len(x) + len(y))
                 for i, k in near_pairs(x, y, px, py, least, reach):
                     if same:
                         i, k = i[i != k], k[i != k]
                     np.add.at(counts[0], i, copies[1][k])
                     if not same:
                         np.add.at(counts[1], k, copies[0][i])
-                    for p, q in zip(i.tolist(), k.tolist()):
-                        u, v = top(p), top(q if same else len(x) + q)
-                        if u != v:
-                            root[u] = v
-                            nodes.append(names[0][p])
-                            others.append(names[1][q])
-                            links.append(0)
+                    ends = k if same else k + len(x)
+                    # Only links between groups that are still apart are passed on.
+                    while len(apart := np.flatnonzero(group[i] != group[ends])):
+                        p = apart[0]
+                        group[group == group[ends[p]]] = group[i[p]]
+                        nodes.append(names[0][i[p]])
+                        others.append(names[1][k[p]])
+                        links.append(0)
                 for side, count in zip(names, counts):
                     for i in np.flatnonzero(count).tolist():
                         nodes.append(side[i])
