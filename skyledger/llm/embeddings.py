@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
@@ -52,32 +51,46 @@ def _cells(axes: dict[int, np.ndarray], edge: float):
     return run
 
 
-BLOCKS = "part string, block long, low array<double>, high array<double>, nodes array<string>, copies array<long>, units binary, places binary"
+BLOCKS = "part string, block string, low array<double>, high array<double>, nodes array<string>, copies array<long>, units binary, places binary"
 
 
 def _blocks(batches):
-    """Cuts the sorted rows of a partition into blocks of one group."""
-    number = TaskContext.get().partitionId() << 32
+    """One row for each run of rows with the same block."""
     held: list[dict] = []
 
     def block():
-        nonlocal number
         places = np.array([np.frombuffer(r["place"]) for r in held])
-        row = [held[0]["part"], number, places.min(axis=0), places.max(axis=0), [r["node"] for r in held], [r["copies"] for r in held], b"".join(r["unit"] for r in held), places.tobytes()]
-        number += 1
+        row = [held[0]["part"], held[0]["block"], places.min(axis=0), places.max(axis=0), [r["node"] for r in held], [r["copies"] for r in held], b"".join(r["unit"] for r in held), places.tobytes()]
         held.clear()
-        types = [pa.string(), pa.int64(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+        types = [pa.string(), pa.string(), pa.list_(pa.float64()), pa.list_(pa.float64()), pa.list_(pa.string()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=[c.split()[0] for c in BLOCKS.split(", ")])
 
     for batch in batches:
         for row in batch.to_pylist():
-            if held and (len(held) == BLOCK or held[0]["part"] != row["part"]):
+            if held and held[0]["block"] != row["block"]:
                 yield block()
             held.append(row)
     if held:
         yield block()
 
 
+def _in_blocks(ordered: DataFrame) -> DataFrame:
+    """Cuts each part, in the order of its cells, into blocks of ``BLOCK`` rows.
+
+    Rows are numbered by the range they are sorted into. The ranges of a part
+    are counted to find where each begins, so that blocks are full however many
+    ranges there are.
+    """
+    order = ["part", "cells", "node"]
+    ranges = stored(ordered.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()).drop("cells"), "sequence")
+    span = F.shiftright("row", 33).alias("range")
+    before = Window.partitionBy("part").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("part", span).agg(F.min("row").alias("first"), F.count("*").alias("n")).select("part", "range", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.floor((F.col("row") - F.col("first") + F.col("start")) / BLOCK)
+    numbered = ranges.withColumn("range", span).join(starts, ["part", "range"]).withColumn("block", F.concat_ws("#", "part", place.cast("string")))
+    return numbered.select("part", "block", "row", "node", "unit", "copies", "place").repartition("block").sortWithinPartitions("block", "row").mapInArrow(_blocks, BLOCKS)
+
+
 def near_pairs(a, b, places_a, places_b, least: float, reach: float):
     """Index arrays of the pairs with a cosine of at least ``least``, by recursive joins of two sequences."""
     stack = [(0, len(a), 0, len(b))]
@@ -162,7 +175,7 @@ def near_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding: str = "e
         sample = distinct.where(F.octet_length("unit") == size).select("unit").limit(SAMPLE).collect()
         axes[size // 8] = _principal([r[0] for r in sample])
     ordered = distinct.select("node", "part", "unit", "copies").mapInArrow(_cells(axes, reach), "node string, part string, unit binary, copies long, cells array<int>, place binary")
-    blocks = stored(ordered.repartitionByRange("part", "cells", "node").sortWithinPartitions("part", "cells", "node").mapInArrow(_blocks, BLOCKS), "blocks")
+    blocks = stored(_in_blocks(ordered), "blocks")
     first = lambda side, more: F.sequence(F.floor(F.col("low")[0] / reach) - more, F.floor(F.col("high")[0] / reach) + more)
     side = lambda s, more: blocks.select("part", F.explode(first(s, more)).alias("cell"), *[F.col(c).alias(f"{c}_{s}") for c in ("block", "low", "high")])
     gaps = F.zip_with(F.zip_with("low_a", "high_b", lambda x, y: x - y), F.zip_with("low_b", "high_a", lambda x, y: x - y), lambda x, y: F.greatest(x, y, F.lit(0.0)))

@@ -151,8 +151,8 @@ def _verify(pairs: DataFrame, candidates: DataFrame, size: int, threshold_percen
     return texts.mapInArrow(_verified(size, threshold_percent), "a binary, b binary")
 
 
-def _all_links(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Links that connect the nodes as all links between them would.
+def _groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(``node``, ``component``) of all linked nodes, as all links between them would group them.
 
     ``members`` has (bucket, node, n, pivot) for the buckets of two nodes or more.
     """
@@ -168,7 +168,7 @@ def _all_links(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) ->
         mixed = now.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed").select("bucket")
         now = stored(now.where(F.col("n") > covered).join(mixed, "bucket"), "open")
         if now.isEmpty():
-            return links
+            return labels
         reach = 32 * covered or 32
         chosen = (F.col("place") * F.col("n") < reach) & (F.col("place") * F.col("n") >= covered)
         if not covered:
@@ -203,7 +203,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
     members = stored(buckets.join(shared, "bucket"), "members")
     candidates = _candidates(source.select("digest", "text"), nodes, members)
-    labels = connected_components(_all_links(members, lambda pairs: _verify(pairs, candidates, shingle_words, threshold_percent)))
+    labels = _groups(members, lambda pairs: _verify(pairs, candidates, shingle_words, threshold_percent))
     grouped = nodes.select("node", "doc_id").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "doc_id")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     members_of = stored(grouped.select("node", "component").join(smallest, "component"), "groups")
