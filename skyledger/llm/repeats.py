@@ -26,6 +26,8 @@ GRAM = 12
 #: Text per shard and text cut up at once, in bytes.
 SHARD_BYTES = 8 << 20
 BATCH_BYTES = 8 << 20
+#: Strings whose fingerprints are computed at once, few enough for the cache.
+AT_ONCE = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 PACKED = "shard int, ids binary, hashes binary, docs binary, starts binary, sizes binary, data binary"
 
@@ -102,8 +104,8 @@ class SuffixIndexes:
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     @staticmethod
-    def _sorted(prints: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(prints, kind="stable")
+    def _sorted(prints: np.ndarray, docs: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(prints, kind=kind)
         prints, docs = prints[order], docs[order]
         first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
         return prints[first], np.minimum.reduceat(docs, first)
@@ -115,14 +117,20 @@ class SuffixIndexes:
         self.levels.append(level)
 
     def _merged(self, a, b):
-        return self._sorted(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]))
+        # The stable sort merges two sorted runs in one pass.
+        return self._sorted(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]), "stable")
 
     def first_document(self, prints: np.ndarray) -> np.ndarray:
         """The smallest document that holds each of these suffixes."""
-        best = np.full(len(prints), np.iinfo(np.int64).max)
+        # In sorted order the search passes over each level once.
+        order = np.argsort(prints)
+        wanted = prints[order]
+        first = np.full(len(prints), np.iinfo(np.int64).max)
         for known, docs in self.levels:
-            at = np.minimum(np.searchsorted(known, prints), len(known) - 1)
-            best = np.minimum(best, np.where(known[at] == prints, docs[at], best))
+            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+            first = np.minimum(first, np.where(known[at] == wanted, docs[at], first))
+        best = np.empty_like(first)
+        best[order] = first
         return best
 
 
@@ -132,10 +140,14 @@ def _prints(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     count = sizes - LENGTH + 1
     places = _flat(np.cumsum(sizes) - sizes, count)
     _, eight = _words(np.frombuffer(row["data"], np.uint8))
-    value = np.zeros(len(places), np.uint64)
-    for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
-        value = scramble(value * _MIX + eight[places + offset])
-    return value, np.repeat(np.arange(len(sizes)), count), _flat(np.zeros(len(sizes), np.int64), count)
+    prints = np.empty(len(places), np.uint64)
+    for k in range(0, len(places), AT_ONCE):
+        at = places[k : k + AT_ONCE]
+        value = np.zeros(len(at), np.uint64)
+        for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+            value = scramble(value * _MIX + eight[at + offset])
+        prints[k : k + AT_ONCE] = value
+    return prints, np.repeat(np.arange(len(sizes)), count), _flat(np.zeros(len(sizes), np.int64), count)
 
 
 FOUND = "doc_id long, text_hash long, firsts array<long>, ends array<long>"
