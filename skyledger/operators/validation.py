@@ -11,7 +11,8 @@ JVM, with the line's file and number still attached:
 * a one-line array gives one row per element; it is bad unless it parses and
   every element is an object without such a value (elements are split out as
   JSON text first, because a struct-array parse hides element errors);
-* anything else is bad.
+* anything else is bad, also text after the first value, and values in a
+  notation that JSON does not have, such as single quotes.
 """
 
 from __future__ import annotations
@@ -37,6 +38,20 @@ def _parse_object(text: Column, schema: T.StructType) -> Column:
     )
 
 
+def _is_one_value(line: Column) -> Column:
+    """Whether a line is one JSON value and nothing else.
+
+    The parser stops after the first value, so the line is put into an object
+    with a mark behind it, which is reached only if the line is whole. The mark
+    is the line's own digest, which no line can hold.
+    """
+    mark = F.md5(line)
+    wrapped = F.concat(F.lit('{"values":['), line, F.lit('],"mark":"'), mark, F.lit('"}'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    read = F.from_json(wrapped, "values array<string>, mark string", strict)
+    return F.coalesce((read["mark"] == mark) & (F.size(read["values"]) == 1), F.lit(False))
+
+
 def classify_lines(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> DataFrame:
     """Add ``blank``, ``bad`` and ``records`` (the parsed rows of the line) to ``lines``.
 
@@ -55,7 +70,7 @@ def classify_lines(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> Da
     return lines.withColumns(
         {
             "blank": blank,
-            "bad": ~blank & F.when(is_array, array_bad).otherwise(object_bad),
+            "bad": ~blank & (F.when(is_array, array_bad).otherwise(object_bad) | ~_is_one_value(line)),
             "records": F.when(is_array, parsed_elements).otherwise(F.array(parsed_object)),
         }
     )

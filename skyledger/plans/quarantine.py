@@ -2,8 +2,8 @@
 
 Good lines are parsed with the declared schema and written as Parquet rows;
 bad lines are written, as given, with their file name and 1-based line
-number, to a quarantine folder. Only the (rare) bad lines are joined with the
-per-block line offsets, so numbering never moves the good data.
+number, to a quarantine folder. One pass writes each line's position, and its
+text only if it is bad; line numbers come from that table alone.
 """
 
 from __future__ import annotations
@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.validation import bad_lines, classify_lines, good_records
+from skyledger.operators.validation import classify_lines, good_records
 from skyledger.schema import LANDING_PATTERN
 from skyledger.session import refuse_overlap
-from skyledger.sources.lines import block_offsets, number_lines, raw_lines_with_position
+from skyledger.sources.lines import number_lines, raw_lines_with_position, written
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line"]
 
@@ -40,9 +40,13 @@ def quarantine_bad_lines(
     read back.
     """
     refuse_overlap(source_dir, [good_path, bad_path])
-    raw = raw_lines_with_position(spark, source_dir, pattern)
-    classified = classify_lines(raw)
-    numbered_bad = number_lines(bad_lines(classified), block_offsets(raw), source_dir).select(
+    classified = classify_lines(raw_lines_with_position(spark, source_dir, pattern))
+    positions = written(
+        classified.select(
+            "file_path", "block_start", "row_id", F.when(F.col("bad"), F.col("line")).alias("line")
+        )
+    )
+    numbered_bad = number_lines(positions, source_dir, only=F.col("line").isNotNull()).select(
         *QUARANTINE_COLUMNS
     )
     if fail_on_bad:

@@ -44,27 +44,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def _plain(path: str) -> str:
-    """A path without scheme and with a trailing '/', for containment checks."""
+def _location(path: str) -> tuple[str, str]:
+    """The store a path names, empty if none, and its folder with a trailing '/', for containment checks."""
+    store = ""
     if _SCHEME_SEP in path:
-        path = path.split(_SCHEME_SEP, 1)[1]
+        store, _, path = path.split(_SCHEME_SEP, 1)[1].partition("/")
+        path = f"/{path}"
     elif path.startswith("file:"):
         path = path[len("file:") :]
-    if not path.startswith("/") and _SCHEME_SEP not in path:
-        path = os.path.abspath(path)
-    path = path.replace("//", "/")
     # Glob characters end the fixed part of a pattern such as landing/*.json.
     for i, ch in enumerate(path):
         if ch in "*?[{":
             path = path[: path.rfind("/", 0, i) + 1]
             break
-    return path.rstrip("/") + "/"
+    return store, os.path.abspath(path).replace("//", "/").rstrip("/") + "/"
 
 
 def paths_overlap(a: str, b: str) -> bool:
-    """True when one path is the other or lies inside it."""
-    pa, pb = _plain(a), _plain(b)
-    return pa.startswith(pb) or pb.startswith(pa)
+    """True when one path is the other or lies inside it.
+
+    A path that names no store may be in any, as the session's default
+    decides, so it overlaps with the same folder of a named store.
+    """
+    (store_a, folder_a), (store_b, folder_b) = _location(a), _location(b)
+    if store_a and store_b and store_a != store_b:
+        return False
+    return folder_a.startswith(folder_b) or folder_b.startswith(folder_a)
 
 
 def refuse_overlap(inputs: str | list[str], outputs: str | list[str]) -> None:

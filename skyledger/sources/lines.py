@@ -17,11 +17,11 @@ that has one row per block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.schema import LANDING_PATTERN
-from skyledger.session import checkpoint_dir
+from skyledger.session import work_dir
 
 
 def _relative_name(file_path: str, root: str) -> F.Column:
@@ -67,11 +67,6 @@ def read_lines(
     )
 
 
-# Largest block table joined by broadcast: one row per input block, so this
-# covers inputs of roughly 100 TB at 128 MB blocks; above it the join shuffles.
-BROADCAST_BLOCK_LIMIT = 1_000_000
-
-
 def read_numbered_lines(
     spark: SparkSession,
     root: str,
@@ -83,28 +78,29 @@ def read_numbered_lines(
     Columns: file_name (path relative to ``root``), line_no (1-based INT),
     line (as stored, trailing carriage return included).
     """
-    raw = raw_lines_with_position(spark, root, pattern, recursive)
-    return number_lines(raw, block_offsets(raw), root)
+    return number_lines(written(raw_lines_with_position(spark, root, pattern, recursive)), root)
 
 
-def number_lines(raw: DataFrame, blocks: DataFrame, root: str) -> DataFrame:
-    """Attach ``file_name`` and ``line_no`` to rows of ``raw_lines_with_position``.
+def written(positioned: DataFrame) -> DataFrame:
+    """Rows of ``raw_lines_with_position`` written to the shared work folder and read again.
 
-    ``blocks`` is ``block_offsets`` of the same scan. It is checkpointed to the
-    session's checkpoint folder, counted, and broadcast only while it has at
-    most ``BROADCAST_BLOCK_LIMIT`` rows; beyond that the join shuffles.
+    Where a scan cuts files into blocks depends on the cores at hand. A written
+    table keeps the blocks of one scan for all that is derived from them.
     """
-    checkpoint_dir(raw.sparkSession)
-    blocks = blocks.checkpoint(eager=True)
-    if blocks.count() <= BROADCAST_BLOCK_LIMIT:
-        blocks = F.broadcast(blocks)
-    numbered = raw.join(blocks, ["file_path", "block_start"])
-    return numbered.select(
+    path = work_dir(positioned.sparkSession, "lines")
+    positioned.write.parquet(path)
+    return positioned.sparkSession.read.schema(positioned.schema).parquet(path)
+
+
+def number_lines(positioned: DataFrame, root: str, only: Column | None = None) -> DataFrame:
+    """Attach ``file_name`` and ``line_no`` to ``written`` lines, or to those for which ``only`` holds."""
+    chosen = positioned if only is None else positioned.where(only)
+    return chosen.join(block_offsets(positioned), ["file_path", "block_start"]).select(
         _relative_name("file_path", root).alias("file_name"),
         (F.col("lines_before") + F.col("row_id") - F.col("first_row") + 1)
         .cast("int")
         .alias("line_no"),
-        *[c for c in raw.columns if c not in ("file_path", "block_start", "row_id")],
+        *[c for c in positioned.columns if c not in ("file_path", "block_start", "row_id")],
     )
 
 

@@ -37,6 +37,11 @@ LINE_CASES = [
     ("null", True),
     ('  "airtime": 80', True),
     ("}", True),
+    ('{"id":19}{"id":20}', True),
+    ('{"id":21},{"id":22}', True),
+    ('{"id":23} junk', True),
+    ('[{"id":24}] x', True),
+    ("{'id':25}", True),
 ]
 
 

@@ -16,6 +16,9 @@ from skyledger.session import checkpoint_dir, paths_overlap, refuse_overlap, wor
         ("s3a://bucket/landing/*.json", "s3a://bucket/landing/staged", True),
         ("s3a://bucket/landing", "s3a://bucket/output", False),
         ("/data/out", "/data", True),
+        ("hdfs://nn:8020/data/landing", "/data/landing/out", True),
+        ("/data/x/../landing/out", "/data/landing", True),
+        ("s3a://in/data", "s3a://out/data", False),
     ],
 )
 def test_paths_overlap(a, b, overlap):
