@@ -4,8 +4,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators import shift_flight_dates
+from skyledger.operators.layout import spread_by_day
 from skyledger.plans.day_layout import write_clustered_by_day
 from skyledger.schema import FLIGHT_SCHEMA, PARTITIONED_COLUMNS
 from skyledger.sinks import (
@@ -57,7 +59,7 @@ def test_default_csv_trims_and_nulls_empty_strings(spark, scratch):
 
 
 def test_lossless_csv_round_trip(spark, scratch):
-    df = shift_flight_dates(flights(spark, codes=TRICKY + ["two\nlines", " ", "\\N?"]))
+    df = shift_flight_dates(flights(spark, codes=["a\r\nb"] + TRICKY + ["two\nlines", "a\rb", " ", "\\N?"]))
     path = os.path.join(scratch, "csv")
     write_flights_csv(df, path, **LOSSLESS_CSV_OPTIONS)
     assert_same_rows(
@@ -65,6 +67,22 @@ def test_lossless_csv_round_trip(spark, scratch):
     )
 
 
+def test_default_csv_keeps_rows_with_line_breaks_whole(spark, scratch):
+    path = os.path.join(scratch, "csv")
+    codes = ["a\r\nb", "a\nb", "a\rb", "c"]
+    write_flights_csv(flights(spark, codes=codes), path)
+    assert {r.id: r.airline_code for r in read_partitioned(spark, path, "csv").collect()} == dict(enumerate(codes))
+
+
+def test_large_days_are_spread_over_tasks(spark):
+    df = flights(spark, codes=[f"C{i}" for i in range(300)])
+    spread = spread_by_day(df, rows_per_file=10)
+    assert_same_rows(spark_rows(spread), spark_rows(df))
+    tasks = lambda rows: rows.withColumn("task", F.spark_partition_id()).groupBy("flight_date").agg(F.countDistinct("task"))
+    assert all(n > 1 for _, n in tasks(spread).collect())
+    assert all(n == 1 for _, n in tasks(spread_by_day(df)).collect())
+
+
 def test_layout_one_file_per_day_and_null_partition(spark, scratch):
     df = flights(spark, codes=[f"C{i}" for i in range(30)])
     path = os.path.join(scratch, "layout")
