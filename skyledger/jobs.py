@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.counts import airline_daily_counts, route_daily_counts
+from skyledger.operators.delays import monthly_airline_delays
 from skyledger.operators.file_dates import with_file_date, with_source_date
 from skyledger.operators.lateness import landing_delays, late_rows_by_file, repeated_rows_by_day
 from skyledger.operators.ordering import (
@@ -317,3 +318,8 @@ def landing_delay_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shifted day: rows, distinct rows, exact repeats and reused ids."""
     return repeated_rows_by_day(shifted_flights(spark, data_dir))
+
+
+def airline_delays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shifted month and airline: flights, mean delays and the worst tenth's arrival delay."""
+    return monthly_airline_delays(shifted_flights(spark, data_dir))
