@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm.decontaminate import remove_passages
-from skyledger.llm.language import fold, identify, train
+from skyledger.llm.language import UNDETERMINED, identify, train
 from skyledger.llm.minhash import keep_one_of_each
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.storage import stored
@@ -19,9 +19,12 @@ from skyledger.llm.jobs import SURROGATE_KEY
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents of which no language can be told: null texts and texts without a letter."""
-    model = train(docs.where(fold(F.col("doc_id")) != 0))
-    return identify(docs, model).where("lang_pred != 'und'").select(*docs.columns)
+    """Drops documents that have no language: null texts and texts without a letter.
+
+    A text with a letter stays even if no labelled document is there to learn from.
+    """
+    has_language = (F.col("lang_pred") != UNDETERMINED) | F.col("text").rlike(r"\p{L}")
+    return identify(docs, train(docs)).where(has_language).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
