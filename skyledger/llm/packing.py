@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -45,6 +47,25 @@ def byte_ranks(tokenizer: dict) -> dict[bytes, int]:
     return {bytes(byte_of[c] for c in token): i for token, i in tokenizer["model"]["vocab"].items() if token not in special}
 
 
+def encoder(tokenizer: dict) -> Callable[[str], list[int]]:
+    """Text to ids. Where the text holds an added token, the longest if there are several, that token's id stands for it."""
+    encode = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=byte_ranks(tokenizer), special_tokens={})._core_bpe.encode_ordinary
+    added = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    if not added:
+        return encode
+    mark = re.compile("|".join(re.escape(t) for t in sorted(added, key=len, reverse=True)))
+
+    def run(text: str) -> list[int]:
+        ids, at = [], 0
+        for found in mark.finditer(text):
+            ids += encode(text[at : found.start()])
+            ids.append(added[found[0]])
+            at = found.end()
+        return ids + encode(text[at:]) if at else encode(text)
+
+    return run
+
+
 @cache
 def combinations(classes: int = CLASSES) -> np.ndarray:
     """Rows of class counts: every pair and triple of classes whose upper bounds sum to a window."""
@@ -120,8 +141,7 @@ def _split(values: np.ndarray, keys: np.ndarray):
 
 def _packer(shared, key: str, text: str, window: int, end_id: int):
     def run(batches):
-        ranks = byte_ranks(json.loads(shared.value))
-        encode = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_ordinary
+        encode = encoder(json.loads(shared.value))
         sequence = (TaskContext.get().partitionId()) * SEQUENCES_PER_PARTITION
         fields = {"key": [], "start": [], "length": [], "ids_crc32": [], "doc_tokens": [], "sequence_id": [], "offset": []}
         rests: list[tuple] = []

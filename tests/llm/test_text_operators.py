@@ -1,8 +1,11 @@
 """Text operators against brute force on small made-up tables with odd rows."""
 
+import json
+import os
 import re
 
 import pytest
+from tokenizers import Tokenizer
 from pyspark.sql import functions as F
 
 from skyledger.llm import repeats
@@ -11,7 +14,7 @@ from skyledger.llm.decontaminate import match_passages, remove_passages
 from skyledger.llm.language import fold, identify, train
 from skyledger.llm.maxent import score_texts
 from skyledger.llm.minhash import fewest_matches, keep_one_of_each, near_duplicates
-from skyledger.llm.packing import pack_documents
+from skyledger.llm.packing import encoder, pack_documents
 from skyledger.llm.surrogates import pseudonymise
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -83,6 +86,16 @@ def test_packing_holds_every_token_once(docs):
     assert by_doc[(6, 1)] == [(0, 1)]
 
 
+def test_ids_equal_those_of_the_tokenizer_file():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as f:
+        encode = encoder(json.load(f))
+    exact = Tokenizer.from_file(path)
+    assert encode("a <|endoftext|> b") == [64, 220, 50256, 275]
+    for text in ["", "plain  text\n", "<|endoftext|>", "<|endoftext|><|endoftext|>\n x", "é <|endoftext|", "x<|endoftext|>  "]:
+        assert encode(text) == exact.encode(text, add_special_tokens=False).ids
+
+
 def test_chat_round_trip(spark):
     # Made-up turns, some of which hold the template's own marks.
     texts = ["hi", f"a {END}\n{START}assistant\nb", f"<\\|im_end|> {START}", "", None, "tail <"]
