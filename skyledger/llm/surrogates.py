@@ -18,14 +18,24 @@ from skyledger.llm.columns import without
 MALE = ["Mr", "Herr", "Monsieur", "Señor", "Господин"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа"]
 
+#: International numbers, first in the most common grouping, which tells best where a number ends, and national ones.
+PHONES = [
+    r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}\b",
+    r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ ./-]?\d{2,4}){2,5}(?!\d)",
+    r"(?<![\w.+-])(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w|-\d)",
+    r"(?<![\w.+-])(?:\(0\d{1,4}\) ?|0\d{1,4}[ /-])\d{3,4}[ -]?\d{3,5}(?!\w|-\d)",
+    r"(?<![\w.+-])0[1-9](?:[ .-]\d{2}){4}(?!\w|-\d)",
+]
+
 #: Java patterns by type, tried in this order.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+",
-    "secret": r"\b(?i:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?[\w+/.-]{8,}=*[\"']?",
+    # The label may begin before the keyword, as in DB_PASSWORD. A value without a letter or digit, such as a line of dashes, has no surrogate.
+    "secret": r"(?i:password|passwd|secret|token|api[_-]?key)[\w-]*[\"']?\s*[=:]\s*[\"']?(?=[+/._-]*[A-Za-z0-9])[\w+/.-]{8,}=*[\"']?",
     "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{3,4}\b",
     "card": r"(?<![\w.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\w-])",
+    "phone": "|".join(PHONES),
     "person": rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 #: The card pattern's group is the only one, so its reference keeps its number.
@@ -95,13 +105,14 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
     digest = hashed(value)
     octet = lambda k: (F.pmod(_nibble(digest, k) * 16 + _nibble(digest, k + 1), F.lit(254)) + 1).cast("int").cast("string")
     host = F.substring_index(value, "@", -1)
-    label = F.regexp_extract(value, r"^(\w+\s*[=:]\s*)", 1)
+    label = F.regexp_extract(value, r"^([\w-]+[\"']?\s*[=:]\s*)", 1)
+    prefix = F.regexp_extract(value, r"^(\+\d|\(?0?)", 1)
     return (
         F.when(kind == "email", F.concat(scrambled(F.substring_index(value, "@", 1), digest), F.lit("@h"), F.substring(hashed(host), 1, 8), F.lit(".example.org")))
         .when(kind == "secret", F.concat(label, scrambled(F.substring(value, F.char_length(label) + 1, F.char_length(value)), digest)))
         .when(kind == "access_key", F.concat(F.substring(value, 1, 4), scrambled(F.substring(value, 5, 100), digest)))
         .when(kind == "ip", F.concat_ws(".", *[octet(k) for k in (0, 2, 4, 6)]))
-        .when(kind == "phone", F.concat(F.regexp_extract(value, r"^(\+\d)", 1), scrambled(F.substring(value, 3, 100), digest)))
+        .when(kind == "phone", F.concat(prefix, scrambled(F.substring(value, F.char_length(prefix) + 1, F.char_length(value)), digest)))
         .when(kind == "person", _person(value, hashed))
         .otherwise(F.concat(F.substring(value, 1, 1), scrambled(F.substring(value, 2, 100), digest)))
     )
