@@ -113,30 +113,32 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", documents
     """Fit a model to rows with a text and a language.
 
     Document frequencies count every row. The weights are fitted on a sample of
-    about ``documents`` rows, chosen by a hash of the text and evenly over
+    about ``documents`` distinct texts, chosen by a hash and evenly over
     languages; a fifth of it is left for the temperature. Rows without a
     language or a letter are ignored; without any row the model answers
     ``und``.
     """
-    rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).where("lang is not null and text is not null").withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: (r["n"], r["n_distinct"]) for r in rows.groupBy("lang").agg(F.count("*").alias("n"), F.count_distinct("hash").alias("n_distinct")).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.ones(FEATURES), np.zeros((FEATURES, 0)), 1.0)
     frequency = np.zeros(FEATURES)
     for r in rows.select("text").mapInArrow(_document_counts, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect():
         frequency[r["feature"]] = r["n"]
-    idf = np.log((1 + sum(sizes.values())) / (1 + frequency)) + 0.1
+    idf = np.log((1 + sum(n for n, _ in sizes.values())) / (1 + frequency)) + 0.1
     share = documents / len(languages)
-    wanted = F.create_map(*[x for k, n in sizes.items() for x in (F.lit(k), F.lit(min(1.0, share / n)))])
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    wanted = F.create_map(*[x for k, (_, n) in sizes.items() for x in (F.lit(k), F.lit(min(1.0, share / n)))])
+    place = F.pmod("hash", F.lit(1 << 30)) / float(1 << 30)
 
     def vectors(batches):
         for batch in batches:
             found = [(label, *vector(t, idf)) for t, label in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist()) if has_letter(t)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in found], pa.string()), pa.array([r[1].tobytes() for r in found], pa.binary()), pa.array([r[2].astype("<f4").tobytes() for r in found], pa.binary())], names=["lang", "features", "values"])
 
-    sample = rows.where(place < wanted[F.col("lang")]).mapInArrow(vectors, "lang string, features binary, values binary").collect()
+    chosen = rows.where(place < wanted[F.col("lang")]).dropDuplicates(["hash", "lang"])
+    # Sorted, as rows come out of a shuffle in any order and the weights depend on it.
+    sample = sorted(chosen.mapInArrow(vectors, "lang string, features binary, values binary").collect())
     sample = [(np.frombuffer(r["features"], "<i4"), np.frombuffer(r["values"], "<f4").astype(float), languages.index(r["lang"])) for r in sample]
     np.random.default_rng(7).shuffle(order := list(range(len(sample))))
     held, used = order[: len(order) // 5], order[len(order) // 5 :]
