@@ -26,9 +26,9 @@ from skyledger.llm.components import connected_components
 from skyledger.llm.shingles import WordHashes, scramble, shingle_set
 from skyledger.llm.storage import stored
 
-#: A pair at a similarity of 0.8 shares no band with probability (1 - 0.8 ** 8) ** 48, one in seven thousand,
-#: and one at 0.85 in four million; one at 0.35, of texts around a common passage, shares one in a hundred times.
-BANDS, BAND_ROWS = 48, 8
+#: A pair at a similarity of 0.8 shares no band with probability (1 - 0.8 ** 6) ** 48, one in two million;
+#: one at 0.35, of texts around a common passage, shares one in twelve times.
+BANDS, BAND_ROWS = 48, 6
 #: Hashes of the signature that verification compares.
 HASHES = 128
 BATCH = 16

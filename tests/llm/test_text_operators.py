@@ -13,7 +13,7 @@ from skyledger.llm.chat import END, START, format_conversations, read_back
 from skyledger.llm.decontaminate import match_passages, remove_passages
 from skyledger.llm.language import fold, identify, train
 from skyledger.llm.maxent import score_texts
-from skyledger.llm.minhash import fewest_matches, keep_one_of_each, near_duplicates
+from skyledger.llm.minhash import BAND_ROWS, BANDS, fewest_matches, keep_one_of_each, near_duplicates
 from skyledger.llm.packing import encoder, pack_documents
 from skyledger.llm.surrogates import pseudonymise
 
@@ -44,6 +44,10 @@ def test_pruning_keeps_pairs_at_the_threshold():
     assert fewest_matches(16, 0.8) < 16 * 0.8 < fewest_matches(16, 0.8, 0.6)
 
 
+def test_bands_miss_few_pairs_at_the_threshold():
+    assert (1 - 0.8**BAND_ROWS) ** BANDS < 3.2e-6
+
+
 def test_benchmark_passages(spark, docs):
     items = spark.createDataFrame([(1, " ".join(WORDS[60:75])), (2, "Two words"), (3, None), (None, ""), (10, " ".join(WORDS[64:80]))], "item_id long, text string")
     found = {r["doc_id"]: r for r in match_passages(docs, items).collect()}
