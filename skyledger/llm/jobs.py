@@ -6,6 +6,8 @@ files to counts and digests, so that results are small and easy to compare.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from skyledger.llm.chat import format_conversations, read_back
 from skyledger.llm.decontaminate import match_passages
 from skyledger.llm.embeddings import near_vectors
 from skyledger.llm.language import fold, identify, train
+from skyledger.llm.lexical import search_documents
 from skyledger.llm.maxent import score_texts
+from skyledger.llm.merkle import digest, prove
 from skyledger.llm.minhash import near_duplicates
 from skyledger.llm.packing import pack_documents
 from skyledger.llm.repeats import remove_repeats
+from skyledger.llm.sharding import assign_shards, shard_of
 from skyledger.llm.surrogates import pseudonymise
 from skyledger.llm.warc import plan_records, read_warc, write_warc
 from skyledger.session import work_dir
@@ -117,3 +122,26 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it stands in strings of 50 bytes that an earlier document also holds."""
     found = remove_repeats(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each benchmark item best by the words they share."""
+    return search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 equal shards, and the shard it would have among 17."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, data_dir, "documents").select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"))
+    sharded = assign_shards(docs, "doc_id", [1.0] * 16)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"), shard_of(F.col("doc_id"), [1.0] * 17).alias("grown_shard"))
+
+
+def sealed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seal all documents, by language, then lower-case one text in three and see whether its proof still leads to the root."""
+    docs = _table(spark, data_dir, "documents")
+    changed = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    tampered = F.when(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 0, changed).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    proofs = prove(docs, "doc_id", "lang", digest(*fields, F.col("text")), digest(*fields, tampered))
+    return proofs.withColumn("verified", F.col("folded_root") == F.col("root"))
