@@ -27,6 +27,8 @@ from skyledger.operators.ordering import (
     sorted_route_counts,
 )
 from skyledger.operators.shift import shift_flight_dates
+from skyledger.operators.volume import airline_volume_check
+from skyledger.plans.corrected import corrected_warehouse_refresh
 from skyledger.plans.day_layout import write_clustered_by_day
 from skyledger.plans.day_read import read_day_partition
 from skyledger.schema import (
@@ -160,6 +162,45 @@ SELECT folder, file_name, {_NAME_DATE} AS source_date,
        {_NAME_DATE} + 723 AS file_date
 FROM file_landings
 """
+CORRECTED_FLIGHTS_SQL = """
+WITH landed AS (
+    SELECT file_name AS source_file, max(landed_at) AS landed_at
+    FROM file_landings WHERE folder = 'input' GROUP BY file_name
+), ranked AS (
+    SELECT r.*, row_number() OVER (
+        PARTITION BY id
+        ORDER BY landed_at DESC NULLS LAST, flight_num DESC NULLS LAST, airline_code DESC NULLS LAST,
+                 flight_date DESC NULLS LAST, source_airport DESC NULLS LAST,
+                 destination_airport DESC NULLS LAST, distance DESC NULLS LAST,
+                 departure_time DESC NULLS LAST, arrival_time DESC NULLS LAST,
+                 departure_delay DESC NULLS LAST, arrival_delay DESC NULLS LAST, airtime DESC NULLS LAST
+    ) AS place
+    FROM flight_records r LEFT JOIN landed USING (source_file)
+)
+SELECT id, flight_num, airline_code, source_airport, destination_airport, distance, departure_time,
+       arrival_time, departure_delay, arrival_delay, airtime, flight_date + 753 AS flight_date
+FROM ranked WHERE place = 1 OR id IS NULL
+"""
+AIRLINE_VOLUME_SQL = """
+WITH counts AS (
+    SELECT flight_date + 753 AS flight_date, airline_code, count(*) AS n
+    FROM flight_records WHERE flight_date IS NOT NULL GROUP BY ALL
+), span AS (
+    SELECT min(flight_date) AS first, max(flight_date) AS last FROM counts
+), days AS (
+    SELECT DISTINCT flight_date + 7 * week AS flight_date, airline_code
+    FROM counts, (SELECT unnest(range(5))::INTEGER AS week)
+), usual AS (
+    SELECT d.flight_date, d.airline_code, sum(coalesce(c.n, 0)) / count(*) AS usual_count
+    FROM days d, (SELECT unnest(range(1, 5))::INTEGER AS week), span
+    LEFT JOIN counts c ON c.flight_date = d.flight_date - 7 * week AND c.airline_code IS NOT DISTINCT FROM d.airline_code
+    WHERE d.flight_date - 7 * week >= first GROUP BY ALL
+)
+SELECT d.flight_date, d.airline_code, coalesce(c.n, 0) AS count, CAST(u.usual_count AS DOUBLE) AS usual_count
+FROM days d JOIN span ON d.flight_date <= last
+LEFT JOIN counts c ON c.flight_date = d.flight_date AND c.airline_code IS NOT DISTINCT FROM d.airline_code
+LEFT JOIN usual u ON u.flight_date = d.flight_date AND u.airline_code IS NOT DISTINCT FROM d.airline_code
+"""
 
 
 def flight_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,3 +364,14 @@ def repeated_rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_delays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shifted month and airline: flights, mean delays and the worst tenth's arrival delay."""
     return monthly_airline_delays(shifted_flights(spark, data_dir))
+
+
+def corrected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three warehouse tables from the current version of every record; returns the detail rows."""
+    records, listing = flight_records(spark, data_dir), file_listing(spark, data_dir)
+    return corrected_warehouse_refresh(spark, records, listing, _table_dir(spark))
+
+
+def airline_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's flights per shifted day beside its mean on that weekday in the four weeks before."""
+    return airline_volume_check(shifted_flights(spark, data_dir))

@@ -62,8 +62,10 @@ def classify_lines(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> Da
     elements = F.when(is_array, F.from_json(line, T.ArrayType(T.StringType())))
     parsed_elements = F.transform(elements, lambda e: _parse_object(e, schema))
     parsed_object = F.when(~is_array, _parse_object(line, schema))
-    array_bad = elements.isNull() | F.exists(
-        parsed_elements, lambda p: p[CORRUPT_FIELD].isNotNull()
+    array_bad = (
+        elements.isNull()
+        | F.exists(elements, lambda e: e.isNull())
+        | F.exists(parsed_elements, lambda p: p[CORRUPT_FIELD].isNotNull())
     )
     object_bad = parsed_object[CORRUPT_FIELD].isNotNull()
     blank = line.rlike(_BLANK)

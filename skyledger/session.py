@@ -60,6 +60,12 @@ def _location(path: str) -> tuple[str, str]:
     return store, os.path.abspath(path).replace("//", "/").rstrip("/") + "/"
 
 
+def _same_store(a: str, b: str) -> bool:
+    """Whether two names can mean one store; one without a port means any port of its host."""
+    (host_a, _, port_a), (host_b, _, port_b) = a.partition(":"), b.partition(":")
+    return host_a.lower() == host_b.lower() and (port_a == port_b or not port_a or not port_b)
+
+
 def paths_overlap(a: str, b: str) -> bool:
     """True when one path is the other or lies inside it.
 
@@ -67,7 +73,7 @@ def paths_overlap(a: str, b: str) -> bool:
     decides, so it overlaps with the same folder of a named store.
     """
     (store_a, folder_a), (store_b, folder_b) = _location(a), _location(b)
-    if store_a and store_b and store_a != store_b:
+    if store_a and store_b and not _same_store(store_a, store_b):
         return False
     return folder_a.startswith(folder_b) or folder_b.startswith(folder_a)
 

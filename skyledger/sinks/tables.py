@@ -14,6 +14,7 @@ from skyledger.schema import (
     PARTITIONED_COLUMNS,
     ROUTE_TABLE,
 )
+from skyledger.sinks.store import Store
 
 
 def quote_name(name: str) -> str:
@@ -84,20 +85,43 @@ def write_route_table(
     write_table(route_daily_counts(shifted), name, path)
 
 
-# The two locations a swapped table alternates between, under its root folder.
-SWAP_VERSIONS = ("a", "b")
+# Versions of a swapped table are numbered folders under its root. Spark adds the
+# marker to a folder once all of it is written.
+_VERSION = "version-"
+_COMPLETE = "_SUCCESS"
+
+
+def _versions(spark: SparkSession, root: str) -> list[str]:
+    return [name for name in Store(spark, root).names(root) if name.startswith(_VERSION)]
+
+
+def _newest_complete(spark: SparkSession, root: str) -> str | None:
+    store = Store(spark, root)
+    complete = [v for v in _versions(spark, root) if store.exists(f"{root}/{v}/{_COMPLETE}")]
+    return f"{root}/{complete[-1]}" if complete else None
 
 
 def create_swapped_table(spark: SparkSession, name: str, columns_ddl: str, root: str) -> None:
-    """Create an unpartitioned Parquet table at ``root/a`` if it is missing.
+    """Create an unpartitioned Parquet table under ``root``, or point it at its newest version there.
 
-    Such a table is replaced with ``replace_by_swap``: a new version is
-    written beside the current one and the table is then pointed at it.
+    The versions on storage, not the catalog, say which rows are current. So a
+    session whose catalog starts empty goes on where the last one ended. Such a
+    table is replaced with ``replace_by_swap``.
     """
+    root = root.rstrip("/")
+    newest = _newest_complete(spark, root)
+    location = newest or f"{root}/{_VERSION}{0:012d}"
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({columns_ddl}) USING parquet "
-        f"LOCATION '{root.rstrip('/')}/{SWAP_VERSIONS[0]}'"
+        f"LOCATION '{location}'"
     )
+    if newest:
+        _point_at(spark, name, newest)
+
+
+def _point_at(spark: SparkSession, name: str, location: str) -> None:
+    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -108,18 +132,29 @@ def table_location(spark: SparkSession, name: str) -> str:
 def replace_by_swap(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Replace the rows of a table made by ``create_swapped_table`` with ``df``.
 
-    ``df`` is written to the table's other location, which nothing reads, and
-    only then does the table switch to it, so readers see the old rows or the
-    new ones, never a half-written folder; ``df`` may itself read the table.
-    Writing the same rows again gives the same table.
+    ``df`` is written to a new folder, and only then does the table switch to
+    it, so readers see the old rows or the new ones, never a half-written
+    folder; ``df`` may itself read the table. Writing the same rows again gives
+    the same table. Older versions stay, since someone may still read them;
+    whoever owns the storage decides how long to keep them.
     """
-    current = table_location(spark, name).rstrip("/")
-    base, version = current.rsplit("/", 1)
-    if version not in SWAP_VERSIONS:
+    root, version = table_location(spark, name).rstrip("/").rsplit("/", 1)
+    if not version.startswith(_VERSION):
         # A table stored elsewhere moves into versions under its own folder.
-        base, version = current, None
-    other = SWAP_VERSIONS[1] if version == SWAP_VERSIONS[0] else SWAP_VERSIONS[0]
-    target = f"{base}/{other}"
-    df.write.mode("overwrite").parquet(target)
-    spark.sql(f"ALTER TABLE {quote_name(name)} SET LOCATION '{target}'")
-    spark.catalog.refreshTable(name)
+        root = f"{root}/{version}"
+    last = max([int(v.removeprefix(_VERSION)) for v in _versions(spark, root)], default=0)
+    target = f"{root}/{_VERSION}{last + 1:012d}"
+    df.write.parquet(target)
+    _point_at(spark, name, target)
+
+
+def create_day_table(spark: SparkSession, name: str, columns_ddl: str, day: str, location: str) -> None:
+    """Create a Parquet table partitioned by ``day`` if the catalog lacks it, with the partitions that ``location`` holds."""
+    if spark.catalog.tableExists(name):
+        return
+    spark.sql(
+        f"CREATE TABLE {quote_name(name)} ({columns_ddl}) USING parquet "
+        f"PARTITIONED BY ({day}) LOCATION '{location}'"
+    )
+    if Store(spark, location).names(location):
+        spark.sql(f"ALTER TABLE {quote_name(name)} RECOVER PARTITIONS")

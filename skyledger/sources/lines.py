@@ -24,7 +24,7 @@ from skyledger.schema import LANDING_PATTERN
 from skyledger.session import work_dir
 
 
-def _relative_name(file_path: str, root: str) -> F.Column:
+def relative_name(file_path: str, root: str) -> F.Column:
     """The part of ``file_path`` after ``root``'s folder, e.g. 'sub/a.json'.
 
     Falls back to the base name if the root does not appear in the path.
@@ -96,7 +96,7 @@ def number_lines(positioned: DataFrame, root: str, only: Column | None = None) -
     """Attach ``file_name`` and ``line_no`` to ``written`` lines, or to those for which ``only`` holds."""
     chosen = positioned if only is None else positioned.where(only)
     return chosen.join(block_offsets(positioned), ["file_path", "block_start"]).select(
-        _relative_name("file_path", root).alias("file_name"),
+        relative_name("file_path", root).alias("file_name"),
         (F.col("lines_before") + F.col("row_id") - F.col("first_row") + 1)
         .cast("int")
         .alias("line_no"),

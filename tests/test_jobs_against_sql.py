@@ -28,6 +28,8 @@ CASES = [
     (jobs.late_rows_per_input_file, jobs.LATE_ROWS_BY_FILE_SQL, False),
     (jobs.landing_delay_per_file, jobs.LANDING_DELAYS_SQL, False),
     (jobs.repeated_rows_per_day, jobs.REPEATED_ROWS_BY_DAY_SQL, False),
+    (jobs.corrected_tables, jobs.CORRECTED_FLIGHTS_SQL, False),
+    (jobs.airline_volumes, jobs.AIRLINE_VOLUME_SQL, False),
 ]
 
 
@@ -50,6 +52,8 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.listed_file_dates,
     jobs.late_rows_per_input_file,
     jobs.repeated_rows_per_day,
+    jobs.corrected_tables,
+    jobs.airline_volumes,
 )]
 
 

@@ -31,6 +31,12 @@ def test_refuse_overlap_names_both_paths():
     refuse_overlap("/data/landing", ["/data/out", "/data/tables"])
 
 
+def test_a_store_without_a_port_may_be_at_any():
+    assert paths_overlap("hdfs://nn:8020/data/landing", "hdfs://NN/data/landing/out")
+    assert not paths_overlap("hdfs://nn:8020/data", "hdfs://nn:9000/data")
+    assert not paths_overlap("s3a://one/data", "s3a://two/data")
+
+
 def test_work_dirs_are_unique_and_under_the_checkpoint_folder(spark):
     root = checkpoint_dir(spark)
     a, b = work_dir(spark, "x"), work_dir(spark, "x")

@@ -144,7 +144,7 @@ def test_swapped_tables_keep_apart_and_replace_whole(spark, scratch):
         assert spark.table("swap_tests.one").count() == step + 1
         assert spark.table("swap_tests.two").count() == 4 + step
     assert table_location(spark, "swap_tests.one") != table_location(spark, "swap_tests.two")
-    assert table_location(spark, "swap_tests.two").rstrip("/").endswith(("plain/a", "plain/b"))
+    assert "/plain/version-" in table_location(spark, "swap_tests.two")
 
 
 def test_static_overwrite_holds_under_a_dynamic_session_default(spark, scratch):
