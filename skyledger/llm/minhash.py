@@ -6,14 +6,18 @@ compared batch by batch, and the pair is dropped as soon as the posterior
 probability that its similarity reaches the threshold falls below
 ``MISS``. Survivors are verified on their full shingle sets.
 
-Groups of copies are never expanded into all pairs: nodes are first compared
-with one node of their buckets, and after that only nodes of different
-components are, with ever more nodes of a bucket until all are covered.
+Groups of copies are never expanded into all pairs. Nodes are first compared
+with the most connected node of their buckets, their hub, which in a group of
+near copies is the text that the others were made from. After that only nodes of
+different components are compared, with ever more nodes of a bucket until all are
+covered. Two tests are part of the join that finds such pairs. One bit of each
+hash travels with the buckets and gives a first posterior bound. And two copies
+of one hub that each changed too much can only be similar if they share a change;
+they meet in a bucket of that change, and nowhere else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from math import comb
 
 import numpy as np
@@ -34,6 +38,8 @@ HASHES = 128
 BATCH = 16
 #: Posterior probability of a link below which a candidate pair is given up.
 MISS = 1e-6
+#: Similarity to a hub, in percent, from which a node is described by what it changed.
+AROUND = 50
 #: Shingles hashed at once, which bounds the memory that a very long text takes.
 BLOCK = 1024
 #: Nodes whose keys, 60 bytes each, may be broadcast to fetch their texts; more are joined by a shuffle.
@@ -64,6 +70,12 @@ def band_keys(values: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketch(values: np.ndarray) -> tuple[int, int]:
+    """One bit of each hash that verification compares. Equal hashes agree, others by half."""
+    bits = np.packbits((values[:HASHES] * np.uint32(0x9E3779B1)) >> np.uint32(31))
+    return tuple(bits.view(np.int64).tolist())
+
+
 def fewest_matches(compared: int, threshold: float, miss: float = MISS) -> int:
     """Matches below which a pair is pruned after ``compared`` hashes.
 
@@ -82,7 +94,7 @@ def _fingerprints(size: int):
     def run(batches):
         hashes = WordHashes()
         for batch in batches:
-            sizes, nodes, signatures, bands = [], [], [], []
+            sizes, nodes, signatures, bands, bits = [], [], [], [], []
             for text in batch.column("text"):
                 found = shingle_set(text.as_py(), size, hashes)
                 sizes.append(len(found))
@@ -90,9 +102,10 @@ def _fingerprints(size: int):
                 nodes.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
                 signatures.append(None if values is None else values[:HASHES].tobytes())
                 bands.append(None if values is None else band_keys(values))
+                bits.append(None if values is None else sketch(values))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("digest"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "n_shingles", "node", "signature", "bands"],
+                [batch.column("doc_id"), batch.column("digest"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                names=["doc_id", "digest", "n_shingles", "node", "signature", "bands", "bits"],
             )
 
     return run
@@ -134,33 +147,104 @@ def _verified(size: int, threshold_percent: int):
     return run
 
 
-def _candidates(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """Signature and text of each node that shares a bucket with another."""
-    wanted = stored(nodes.select("node", "digest").join(members.select("node").distinct(), "node"), "wanted")
-    keys = F.broadcast(wanted) if wanted.count() <= BROADCAST_NODES else wanted
-    texts = docs.join(keys, "digest").groupBy("node").agg(F.first("text").alias("text"))
-    return stored(nodes.select("node", "signature").join(texts, "node"), "candidates")
+def _changes(size: int, threshold_percent: int):
+    """How the node ``a`` differs from its hub ``b``, and whether the two are linked."""
+
+    def run(batches):
+        hashes = WordHashes()
+        last, hub = None, None
+        for batch in batches:
+            rows = []
+            for b, ta, tb in zip(batch.column("b").to_pylist(), batch.column("ta"), batch.column("tb")):
+                if b != last:
+                    last, hub = b, shingle_set(tb.as_py(), size, hashes)
+                own = shingle_set(ta.as_py(), size, hashes)
+                added = np.setdiff1d(own, hub, assume_unique=True)
+                shared, union = len(own) - len(added), len(hub) + len(added)
+                around = 100 * shared >= AROUND * union
+                rows.append((100 * shared >= threshold_percent * union, len(added), len(hub) - shared, added.view(np.int64) if around else None))
+            linked, more, fewer, changes = zip(*rows) if rows else ((),) * 4
+            arrays = [pa.array(linked, pa.bool_()), pa.array(more, pa.int64()), pa.array(fewer, pa.int64()), pa.array(changes, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *arrays], names=["a", "b", "linked", "more", "fewer", "added"])
 
+    return run
 
-def _verify(pairs: DataFrame, candidates: DataFrame, size: int, threshold_percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes that are similar enough."""
-    of = lambda side, column: candidates.select(F.col("node").alias(side), F.col(column).alias(f"{column[0]}{side}"))
-    signed = pairs.join(of("a", "signature"), "a").join(of("b", "signature"), "b").select("a", "b", "sa", "sb")
-    likely = stored(signed.mapInArrow(_pruned(threshold_percent / 100), "a binary, b binary"), "likely")
-    texts = likely.join(of("a", "text"), "a").join(of("b", "text"), "b").select("a", "b", "ta", "tb")
-    return texts.mapInArrow(_verified(size, threshold_percent), "a binary, b binary")
 
+class Verifier:
+    """Compares pairs (``a``, ``b``) of nodes, first by signature and then by text."""
 
-def _groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(``node``, ``component``) of all linked nodes, as all links between them would group them.
+    def __init__(self, docs: DataFrame, nodes: DataFrame, members: DataFrame, size: int, threshold_percent: int):
+        self.size, self.threshold_percent = size, threshold_percent
+        wanted = stored(nodes.select("node", "digest").join(members.select("node").distinct(), "node"), "wanted")
+        keys = F.broadcast(wanted) if wanted.count() <= BROADCAST_NODES else wanted
+        texts = docs.join(keys, "digest").groupBy("node").agg(F.first("text").alias("text"))
+        #: Signature and text of each node that shares a bucket with another.
+        self.candidates = stored(nodes.select("node", "signature").join(texts, "node"), "candidates")
 
-    ``members`` has (bucket, node, n, pivot) for the buckets of two nodes or more.
-    """
-    first = members.groupBy("node").agg(F.min("pivot").alias("b")).where("b != node").select(F.col("node").alias("a"), "b")
-    links = stored(verify(first), "verified")
+    def _of(self, side: str, column: str) -> DataFrame:
+        return self.candidates.select(F.col("node").alias(side), F.col(column).alias(f"{column[0]}{side}"))
+
+    def _likely(self, pairs: DataFrame, threshold_percent: int) -> DataFrame:
+        """The pairs that may have this similarity, with their texts."""
+        signed = pairs.join(self._of("a", "signature"), "a").join(self._of("b", "signature"), "b").select("a", "b", "sa", "sb")
+        likely = stored(signed.mapInArrow(_pruned(threshold_percent / 100), "a binary, b binary"), "likely")
+        return likely.join(self._of("a", "text"), "a").join(self._of("b", "text"), "b").select("a", "b", "ta", "tb")
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The pairs that are similar enough."""
+        return self._likely(pairs, self.threshold_percent).mapInArrow(_verified(self.size, self.threshold_percent), "a binary, b binary")
+
+    def changes(self, pairs: DataFrame) -> DataFrame:
+        """What the first node of each pair has that its hub, the second, lacks, and the other way round."""
+        schema = "a binary, b binary, linked boolean, more long, fewer long, added array<long>"
+        return stored(self._likely(pairs, AROUND).mapInArrow(_changes(self.size, self.threshold_percent), schema), "changes")
+
+
+def _members(nodes: DataFrame) -> DataFrame:
+    """(``bucket``, ``node``, ``n``) for the buckets of two nodes or more."""
+    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    return stored(_shared(buckets), "members")
+
+
+def _shared(buckets: DataFrame) -> DataFrame:
+    return buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").select("bucket", "node", "n")
+
+
+def _hubs(members: DataFrame) -> DataFrame:
+    """Each node (``a``) with its hub (``b``): of all nodes in its buckets the one whose own buckets are fullest."""
+    crowds = members.groupBy("node").agg(F.sum("n").alias("crowd"))
+    crowded = members.select("node", "bucket").join(crowds, "node")
+    tops = crowded.groupBy("bucket").agg(F.max(F.struct("crowd", "node")).alias("top"))
+    return stored(members.select("node", "bucket").join(tops, "bucket").groupBy(F.col("node").alias("a")).agg(F.max("top").alias("top")).select("a", F.col("top.node").alias("b")), "hubs")
+
+
+def _may_link(threshold_percent: int):
+    """Whether nodes x and y (named with a ``b`` at the end) may be similar, as far as what travels with them tells."""
+    same = lambda name: (F.col(name), F.col(f"{name}b"))
+    differing = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in (same("low"), same("high")))
+    # Bits agree for equal hashes and for half of the others.
+    close = differing <= HASHES - fewest_matches(HASHES, (1 + threshold_percent / 100) / 2)
+    (hub, other), (size, size_b), (more, more_b), (fewer, fewer_b) = map(same, ("hub", "size", "more", "fewer"))
+    # Without a common addition, two copies of a hub differ in all they added, and in what only one of them dropped.
+    apart = (100 + threshold_percent) * (more + more_b + F.abs(fewer - fewer_b)) > (100 - threshold_percent) * (size + size_b)
+    return close & (F.col("change") | ~F.coalesce((hub == other) & apart, F.lit(False)))
+
+
+def _groups(nodes: DataFrame, members: DataFrame, verifier: Verifier) -> DataFrame:
+    """(``node``, ``component``) of all linked nodes, as all links between them would group them."""
+    hubs = _hubs(members)
+    changes = verifier.changes(hubs.where("a != b"))
+    links = stored(changes.where("linked").select("a", "b"), "verified")
+    around = changes.where("added IS NOT NULL").select(F.col("a").alias("node"), F.col("b").alias("hub"), "more", "fewer", "added")
+    centres = hubs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("hub"), F.lit(0).alias("more"), F.lit(0).alias("fewer"))
+    bits = [F.col("bits")[k].alias(name) for k, name in enumerate(("low", "high"))]
+    facts = nodes.select("node", F.col("n_shingles").alias("size"), *bits).join(around.drop("added").unionByName(centres), "node", "left")
+    shared_changes = _shared(around.select("node", "hub", F.explode("added").alias("added")).select("node", F.xxhash64("hub", "added").alias("bucket")))
+    both = members.withColumn("change", F.lit(False)).unionByName(shared_changes.withColumn("change", F.lit(True)))
     # A node's place in [0, 1) decides when it is compared with all others of its buckets.
     place = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
-    members = members.withColumn("place", place)
+    members = stored(both.join(facts, "node").withColumn("place", place), "described")
+    told = ["low", "high", "hub", "size", "more", "fewer", "label"]
     covered = 0
     while True:
         labels = connected_components(links)
@@ -169,13 +253,12 @@ def _groups(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> Dat
         now = stored(now.where(F.col("n") > covered).join(mixed, "bucket"), "open")
         if now.isEmpty():
             return labels
-        reach = 32 * covered or 32
+        reach = 16 * covered or 4
         chosen = (F.col("place") * F.col("n") < reach) & (F.col("place") * F.col("n") >= covered)
-        if not covered:
-            chosen = chosen | (F.col("node") == F.col("pivot"))
-        pivots = now.where(chosen).select("bucket", F.col("node").alias("b"), F.col("label").alias("lb"))
-        pairs = now.join(pivots, "bucket").where("label != lb").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
-        links = stored(links.union(verify(pairs)), "verified")
+        pivots = now.where(chosen).select("bucket", F.col("node").alias("b"), *[F.col(c).alias(f"{c}b") for c in told])
+        found = now.join(pivots, "bucket").where((F.col("label") != F.col("labelb")) & _may_link(verifier.threshold_percent))
+        pairs = found.select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
+        links = stored(links.union(verifier.links(pairs)), "verified")
         members, covered = now.drop("label"), reach
 
 
@@ -193,17 +276,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).withColumn("digest", F.md5("text"))
     prints = stored(
-        source.mapInArrow(_fingerprints(shingle_words), f"doc_id {docs.schema[doc_id].dataType.simpleString()}, digest string, n_shingles long, node binary, signature binary, bands array<long>"),
+        source.mapInArrow(_fingerprints(shingle_words), f"doc_id {docs.schema[doc_id].dataType.simpleString()}, digest string, n_shingles long, node binary, signature binary, bands array<long>, bits array<long>"),
         "fingerprints",
     )
     nodes = stored(
-        prints.where("node is not null").groupBy("node").agg(F.min("digest").alias("digest"), F.first("signature").alias("signature"), F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id")), "nodes"
+        prints.where("node is not null").groupBy("node").agg(F.min("digest").alias("digest"), F.first("signature").alias("signature"), F.first("bands").alias("bands"), F.first("bits").alias("bits"), F.first("n_shingles").alias("n_shingles"), F.min("doc_id").alias("doc_id")), "nodes"
     )
-    buckets = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("pivot")).where("n > 1")
-    members = stored(buckets.join(shared, "bucket"), "members")
-    candidates = _candidates(source.select("digest", "text"), nodes, members)
-    labels = _groups(members, lambda pairs: _verify(pairs, candidates, shingle_words, threshold_percent))
+    members = _members(nodes)
+    verifier = Verifier(source.select("digest", "text"), nodes, members, shingle_words, threshold_percent)
+    labels = _groups(nodes, members, verifier)
     grouped = nodes.select("node", "doc_id").join(labels, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "doc_id")
     smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     members_of = stored(grouped.select("node", "component").join(smallest, "component"), "groups")

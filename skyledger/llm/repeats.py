@@ -1,17 +1,21 @@
 """Removal of long byte strings that an earlier document holds already.
 
 Each text is cut into overlapping segments such that equal strings of
-``LENGTH`` bytes always reach the same shard: a string goes where the smallest
-hash of its short substrings points. A shard keeps a family of sorted indexes
-of the suffixes in its segments. A new batch gets an index of its own, and
-indexes of similar size are merged, so that their sizes grow geometrically.
-Suffixes are ordered by a 64-bit fingerprint of their first ``LENGTH`` bytes,
-which is as far as matches are looked for.
+``LENGTH`` bytes always lie in segments with the same key: the smallest hash of
+the string's short substrings. A key belongs to a shard, which first learns all
+keys and then looks only at segments whose key several documents have.
+
+A shard keeps a family of suffix arrays whose sizes grow geometrically. A new
+batch gets an array of its own, which is scanned against every level. Of two
+documents with a common string, the one with the larger id loses it, whichever
+came first. Only the other one's suffix stays, so what a shard keeps is bounded
+by its distinct strings however often they occur. Then levels of similar size
+are merged. Suffixes are ordered by a 64-bit fingerprint of their first
+``LENGTH`` bytes, which is as far as matches are looked for.
 """
 
 from __future__ import annotations
 
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,15 +25,18 @@ from skyledger.llm.shingles import scramble
 from skyledger.llm.storage import stored
 
 LENGTH = 50
-#: Bytes of the substrings that choose a shard.
-GRAM = 12
+#: Bytes of the substrings that choose a key.
+GRAM = 16
 #: Text per shard and text cut up at once, in bytes.
 SHARD_BYTES = 8 << 20
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 32 << 20
 #: Strings whose fingerprints are computed at once, few enough for the cache.
 AT_ONCE = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-PACKED = "shard int, ids binary, hashes binary, docs binary, starts binary, sizes binary, data binary"
+#: Rows without ``data`` come first and list the keys of a batch, those of several documents twice.
+PACKED = "shard int, has_data boolean, keys binary, ids binary, hashes binary, docs binary, starts binary, sizes binary, data binary"
+_FIELDS = [c.split()[0] for c in PACKED.split(", ")]
+_CODEC = "zstd"
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -39,19 +46,18 @@ def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return four, four[:-4] | four[4:] << np.uint64(32)
 
 
-def segments(data: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, sizes and shards of segments that hold every string of ``LENGTH`` bytes once."""
-    four, eight = _words(data)
-    grams = scramble(eight[: len(data) - GRAM + 1] * _MIX + four[8:])
+def segments(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, sizes and keys of segments that hold every string of ``LENGTH`` bytes once."""
+    _, eight = _words(data)
+    grams = scramble(eight[: len(data) - GRAM + 1] * _MIX + eight[GRAM - 8 :])
     width, least = 1, grams
     while 2 * width <= LENGTH - GRAM + 1:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
     rest = LENGTH - GRAM + 1 - width
     least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-    shard = (least % np.uint64(shards)).astype(np.int32)
-    first = np.flatnonzero(np.diff(shard, prepend=-1))
-    return first, np.diff(first, append=len(shard)) + LENGTH - 1, shard[first]
+    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    return first, np.diff(first, append=len(least)) + LENGTH - 1, least[first]
 
 
 def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -60,26 +66,40 @@ def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
+def _packed(**values) -> pa.RecordBatch:
+    types = {"shard": pa.int32(), "has_data": pa.bool_()}
+    arrays = [pa.array([values.get(f)], types.get(f, pa.binary())) for f in _FIELDS]
+    return pa.RecordBatch.from_arrays(arrays, names=_FIELDS)
+
+
 def _cut(shards: int):
+    """Per batch and shard, the keys of all segments, and the segments with only the documents they are from."""
+
     def run(batches):
         held, size = [], 0
 
         def flush():
             joined = np.concatenate([np.frombuffer(t, np.uint8) for _, _, t in held])
             offsets = np.cumsum([0, *(len(t) for _, _, t in held)])
-            parts = [segments(np.frombuffer(t, np.uint8), shards) for _, _, t in held]
-            starts, sizes, shard = (np.concatenate(x) for x in zip(*parts))
+            parts = [segments(np.frombuffer(t, np.uint8)) for _, _, t in held]
+            starts, sizes, keys = (np.concatenate(x) for x in zip(*parts))
             doc = np.repeat(np.arange(len(held), dtype=np.int32), [len(p[0]) for p in parts])
-            ids = np.array([i for i, _, _ in held], np.int64).tobytes()
-            hashes = np.array([h for _, h, _ in held], np.int64).tobytes()
+            ids, hashes = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
+            shard = (keys % np.uint64(shards)).astype(np.int32)
+            keys = (keys // np.uint64(shards)).astype(np.uint32)
             order = np.argsort(shard, kind="stable")
             bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            for k in range(shards):
+            for k in np.flatnonzero(np.diff(bounds)).tolist():
                 at = order[bounds[k] : bounds[k + 1]]
-                if len(at):
-                    data = joined[_flat(starts[at] + offsets[doc[at]], sizes[at])]
-                    row = [k, ids, hashes, doc[at].tobytes(), starts[at].astype(np.int64).tobytes(), sizes[at].astype(np.int64).tobytes(), data.tobytes()]
-                    yield pa.RecordBatch.from_arrays([pa.array([v], pa.int32() if i == 0 else pa.binary()) for i, v in enumerate(row)], names=[c.split()[0] for c in PACKED.split(", ")])
+                once = np.unique(keys[at].astype(np.uint64) << np.uint64(32) | doc[at].astype(np.uint64)) >> np.uint64(32)
+                distinct, counts = np.unique(once.astype(np.uint32), return_counts=True)
+                yield _packed(shard=k, has_data=False, keys=np.concatenate([distinct, distinct[counts > 1]]).tobytes())
+                here, docs = np.unique(doc[at], return_inverse=True)
+                data = joined[_flat(starts[at] + offsets[doc[at]], sizes[at])]
+                yield _packed(
+                    shard=k, has_data=True, keys=keys[at].tobytes(), ids=ids[here].tobytes(), hashes=hashes[here].tobytes(), docs=docs.astype(np.int32).tobytes(),
+                    starts=starts[at].astype(np.int32).tobytes(), sizes=sizes[at].astype(np.int32).tobytes(), data=pa.compress(data.tobytes(), _CODEC, asbytes=True),
+                )
 
         for batch in batches:
             for doc_id, text_hash, text in zip(*(batch.column(c) for c in ("doc_id", "text_hash", "text"))):
@@ -97,49 +117,70 @@ def _cut(shards: int):
     return run
 
 
-class SuffixIndexes:
-    """Sorted suffix fingerprints, each with the smallest document that holds it, in levels of growing size."""
-
-    def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+class Suffixes:
+    """Sorted fingerprints of suffixes, each with the id and text hash of its document and its place there."""
 
-    @staticmethod
-    def _sorted(prints: np.ndarray, docs: np.ndarray, kind: str | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, prints: np.ndarray, *where: np.ndarray, kind: str | None = None):
         order = np.argsort(prints, kind=kind)
-        prints, docs = prints[order], docs[order]
-        first = np.flatnonzero(np.concatenate([[True], prints[1:] != prints[:-1]]))
-        return prints[first], np.minimum.reduceat(docs, first)
+        self.prints, self.where = prints[order], [w[order] for w in where]
+
+    def __len__(self) -> int:
+        return len(self.prints)
 
-    def add(self, prints: np.ndarray, docs: np.ndarray) -> None:
-        level = self._sorted(prints, docs)
-        while self.levels and len(self.levels[-1][0]) < 2 * len(level[0]):
-            level = self._merged(self.levels.pop(), level)
-        self.levels.append(level)
+    def take(self, lost: np.ndarray) -> list[np.ndarray]:
+        """Remove the marked suffixes and return where they are."""
+        gone = [w[lost] for w in self.where]
+        self.prints, self.where = self.prints[~lost], [w[~lost] for w in self.where]
+        return gone
 
-    def _merged(self, a, b):
+    def merged(self, other: Suffixes) -> Suffixes:
         # The stable sort merges two sorted runs in one pass.
-        return self._sorted(np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]]), "stable")
-
-    def first_document(self, prints: np.ndarray) -> np.ndarray:
-        """The smallest document that holds each of these suffixes."""
-        # In sorted order the search passes over each level once.
-        order = np.argsort(prints)
-        wanted = prints[order]
-        first = np.full(len(prints), np.iinfo(np.int64).max)
-        for known, docs in self.levels:
-            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            first = np.minimum(first, np.where(known[at] == wanted, docs[at], first))
-        best = np.empty_like(first)
-        best[order] = first
-        return best
-
-
-def _prints(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprint, segment and place in it of every string of ``LENGTH`` bytes in a packed row."""
-    sizes = np.frombuffer(row["sizes"], np.int64)
-    count = sizes - LENGTH + 1
-    places = _flat(np.cumsum(sizes) - sizes, count)
-    _, eight = _words(np.frombuffer(row["data"], np.uint8))
+        both = [np.concatenate(x) for x in zip(self.where, other.where)]
+        return Suffixes(np.concatenate([self.prints, other.prints]), *both, kind="stable")
+
+
+class SuffixIndexes:
+    """Suffix arrays in levels of growing size. All suffixes with one fingerprint are of the smallest document that has it."""
+
+    def __init__(self):
+        self.levels: list[Suffixes] = []
+
+    def add(self, new: Suffixes) -> list[np.ndarray]:
+        """Add a batch; return where the strings are, new or old, that a smaller document holds too."""
+        if not len(new):
+            return new.where
+        first = np.flatnonzero(np.concatenate([[True], new.prints[1:] != new.prints[:-1]]))
+        least = np.repeat(np.minimum.reduceat(new.where[0], first), np.diff(first, append=len(new)))
+        lost = [new.take(new.where[0] > least)]
+        for level in self.levels:
+            if not len(level):
+                continue
+            at = np.minimum(np.searchsorted(level.prints, new.prints), len(level) - 1)
+            known, ids = level.prints[at] == new.prints, level.where[0][at]
+            earlier = np.unique(new.prints[known & (new.where[0] < ids)])
+            lost.append(new.take(known & (new.where[0] > ids)))
+            if len(earlier):
+                begin, end = (np.searchsorted(level.prints, earlier, side) for side in ("left", "right"))
+                gone = np.zeros(len(level), bool)
+                gone[_flat(begin, end - begin)] = True
+                lost.append(level.take(gone))
+        while self.levels and len(self.levels[-1]) < 2 * len(new):
+            new = self.levels.pop().merged(new)
+        self.levels.append(new)
+        return [np.concatenate(x) for x in zip(*lost)]
+
+
+def _suffixes(row: dict, shared: np.ndarray) -> Suffixes:
+    """Every string of ``LENGTH`` bytes in the segments of a packed row whose keys are shared."""
+    docs, starts, sizes = (np.frombuffer(row[f], np.int32).astype(np.int64) for f in ("docs", "starts", "sizes"))
+    keys = np.frombuffer(row["keys"], np.uint32)
+    use = np.isin(keys, shared)
+    count = sizes[use] - LENGTH + 1
+    places = _flat((np.cumsum(sizes) - sizes)[use], count)
+    if not len(places):
+        return Suffixes(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)
+    data = pa.decompress(row["data"], int(sizes.sum()), _CODEC, asbytes=True)
+    _, eight = _words(np.frombuffer(data, np.uint8))
     prints = np.empty(len(places), np.uint64)
     for k in range(0, len(places), AT_ONCE):
         at = places[k : k + AT_ONCE]
@@ -147,43 +188,45 @@ def _prints(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
             value = scramble(value * _MIX + eight[at + offset])
         prints[k : k + AT_ONCE] = value
-    return prints, np.repeat(np.arange(len(sizes)), count), _flat(np.zeros(len(sizes), np.int64), count)
+    doc = np.repeat(docs[use], count)
+    ids, hashes = (np.frombuffer(row[f], np.int64)[doc] for f in ("ids", "hashes"))
+    return Suffixes(prints, ids, hashes, _flat(starts[use], count))
 
 
 FOUND = "doc_id long, text_hash long, firsts array<long>, ends array<long>"
 
 
+def _spans(ids: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """The strings that start at these places, joined to spans; one row per document."""
+    order = np.lexsort((starts, hashes, ids))
+    ids, hashes, starts = ids[order], hashes[order], starts[order]
+    other = np.concatenate([[True], (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])])
+    new = np.flatnonzero(other | (np.diff(starts, prepend=-2) > 1))
+    last = np.append(new[1:], len(starts)) - 1
+    owners = np.flatnonzero(other[new])
+    bounds = pa.array(np.append(owners, len(new)), pa.int32())
+    spans = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (starts[new], starts[last] + LENGTH)]
+    at = new[owners]
+    return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(hashes[at]), *spans], names=["doc_id", "text_hash", "firsts", "ends"])
+
+
 def _matched(batches):
     """Spans of each document that an earlier one holds; a partition has whole shards, one after another."""
-
-    def answer(rows, index):
-        for row in rows:
-            ids, hashes = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["hashes"], np.int64)
-            docs, starts = np.frombuffer(row["docs"], np.int32), np.frombuffer(row["starts"], np.int64)
-            prints, segment, place = _prints(row)
-            hit = index.first_document(prints) < ids[docs[segment]]
-            doc, at = docs[segment[hit]], starts[segment[hit]] + place[hit]
-            if not len(doc):
-                continue
-            new = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | (np.diff(at, prepend=-2) != 1))
-            last = np.append(new[1:], len(at)) - 1
-            owner = doc[new]
-            cuts = np.flatnonzero(np.diff(owner, prepend=-1))
-            bounds = pa.array(np.append(cuts, len(owner)), pa.int32())
-            spans = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (at[new], at[last] + LENGTH)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[owner[cuts]]), pa.array(hashes[owner[cuts]]), *spans], names=["doc_id", "text_hash", "firsts", "ends"])
-
-    rows, index, shard = [], SuffixIndexes(), None
+    index, shard, keys, shared = SuffixIndexes(), None, [], None
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             if row["shard"] != shard:
-                yield from answer(rows, index)
-                rows, index, shard = [], SuffixIndexes(), row["shard"]
-            prints, segment, _ = _prints(row)
-            index.add(prints, np.frombuffer(row["ids"], np.int64)[np.frombuffer(row["docs"], np.int32)[segment]])
-            rows.append(row)
-    yield from answer(rows, index)
+                index, shard, keys, shared = SuffixIndexes(), row["shard"], [], None
+            if not row["has_data"]:
+                keys.append(np.frombuffer(row["keys"], np.uint32))
+                continue
+            if shared is None:
+                distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+                shared, keys = distinct[counts > 1], []
+            lost = index.add(_suffixes(row, shared))
+            if len(lost[0]):
+                yield _spans(*lost)
 
 
 RESULT = "n_bytes long, n_removed long, n_spans long, kept binary"
@@ -220,7 +263,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     total = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = total // SHARD_BYTES + 1
     packed = source.mapInArrow(_cut(shards), PACKED)
-    found = stored(packed.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_matched, FOUND), "repeats")
+    found = stored(packed.repartition(shards, "shard").sortWithinPartitions("shard", "has_data").mapInArrow(_matched, FOUND), "repeats")
     spans = found.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list("firsts").alias("firsts"), F.collect_list("ends").alias("ends"))
     own = F.coalesce("doc_id", F.lit((1 << 63) - 1))
     return source.join(spans, (own == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select("doc_id", "text", "firsts", "ends").mapInArrow(_removed, f"doc_id long, {RESULT}")
