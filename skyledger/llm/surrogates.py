@@ -75,21 +75,26 @@ def scrambled(value: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), one), "")
 
 
-def _name(digest: Column, first: int, script: Column) -> Column:
-    syllable = lambda k: F.when(script, F.element_at(F.lit(CYRILLIC), _nibble(digest, first + k) + 1)).otherwise(F.element_at(F.lit(LATIN), _nibble(digest, first + k) + 1))
-    return F.initcap(F.concat(syllable(0), syllable(1), syllable(2)))
+def _name(digest: Column, script: Column, attempt: Column) -> Column:
+    """Three syllables, and one more with every attempt, so that there are always names enough."""
+    letters = F.when(script, F.lit(CYRILLIC)).otherwise(F.lit(LATIN))
+    syllables = F.transform(F.sequence(F.lit(0), attempt + 2), lambda k: F.element_at(letters, _nibble(digest, k) + 1))
+    return F.initcap(F.array_join(syllables, ""))
 
 
-def _person(value: Column, hashed) -> Column:
-    """Title, then a given name if there was one, and a surname that depends on the surname alone."""
+def _surname(person: Column) -> Column:
+    return F.element_at(F.split(person, " "), -1)
+
+
+def _person(value: Column, hashed, attempt: Column, family: Column) -> Column:
+    """Title, then a given name if there was one, and the surname that stands for the real one everywhere."""
     words = F.split(value, " ")
-    title, surname = words[0], F.element_at(words, -1)
-    cyrillic = surname.rlike(r"\p{IsCyrillic}")
+    title, cyrillic = words[0], _surname(value).rlike(r"\p{IsCyrillic}")
     female = F.regexp_replace(title, r"\.", "").isin(FEMALE)
     ending = F.when(cyrillic, F.when(female, "ова").otherwise("ов")).otherwise("n")
-    given = F.concat(_name(hashed(words[1]), 0, cyrillic), F.when(cyrillic, F.when(female, "я").otherwise("й")).otherwise(F.when(female, "a").otherwise("o")))
-    family = F.concat(_name(hashed(surname), 20, cyrillic), ending)
-    return F.when(F.size(words) > 2, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+    given = F.concat(_name(hashed(words[1]), cyrillic, attempt), F.when(cyrillic, F.when(female, "я").otherwise("й")).otherwise(F.when(female, "a").otherwise("o")))
+    surname = F.concat(family, ending)
+    return F.when(F.size(words) > 2, F.concat_ws(" ", title, given, surname)).otherwise(F.concat_ws(" ", title, surname))
 
 
 def kind_of(value: Column) -> Column:
@@ -99,8 +104,8 @@ def kind_of(value: Column) -> Column:
     return kind
 
 
-def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
-    """A made-up value of the same type; ``attempt`` gives another one."""
+def surrogate(value: Column, kind: Column, attempt: Column, family: Column, key: str) -> Column:
+    """A made-up value of the same type; ``attempt`` gives another one. ``family`` is a person's new surname without its ending."""
     hashed = lambda part: F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), part, F.lit(key)), 256)
     digest = hashed(value)
     octet = lambda k: (F.pmod(_nibble(digest, k) * 16 + _nibble(digest, k + 1), F.lit(254)) + 1).cast("int").cast("string")
@@ -113,15 +118,30 @@ def surrogate(value: Column, kind: Column, attempt: Column, key: str) -> Column:
         .when(kind == "access_key", F.concat(F.substring(value, 1, 4), scrambled(F.substring(value, 5, 100), digest)))
         .when(kind == "ip", F.concat_ws(".", *[octet(k) for k in (0, 2, 4, 6)]))
         .when(kind == "phone", F.concat(prefix, scrambled(F.substring(value, F.char_length(prefix) + 1, F.char_length(value)), digest)))
-        .when(kind == "person", _person(value, hashed))
+        .when(kind == "person", _person(value, hashed, attempt, family))
+        .when(kind == "surname", _name(digest, value.rlike(r"\p{IsCyrillic}"), attempt))
         .otherwise(F.concat(F.substring(value, 1, 1), scrambled(F.substring(value, 2, 100), digest)))
     )
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
-    """(``value``, ``surrogate``) for distinct values, with distinct surrogates that are no values themselves."""
-    made = lambda rows: stored(rows.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.col("attempt"), key)), "surrogates")
-    table = made(values.select("value", kind_of(F.col("value")).alias("kind"), F.lit(0).alias("attempt")))
+    """(``value``, ``surrogate``) for distinct values, with distinct surrogates that are no values themselves.
+
+    Surnames get theirs first, so that a person has the same one with and
+    without a given name, and different people never share one.
+    """
+    typed = stored(values.select("value", kind_of(F.col("value")).alias("kind")), "values")
+    people = typed.where("kind = 'person'").withColumn("surname", _surname(F.col("value")))
+    surnames = people.select(F.col("surname").alias("value"), F.lit("surname").alias("kind"), F.lit("").alias("family")).distinct()
+    families = _without_clashes(surnames, key).select(F.col("value").alias("surname"), F.col("surrogate").alias("family"))
+    named = people.join(families, "surname").select("value", "kind", "family")
+    others = typed.where("kind IS NULL OR kind != 'person'").withColumn("family", F.lit(""))
+    return _without_clashes(named.unionByName(others), key)
+
+
+def _without_clashes(values: DataFrame, key: str) -> DataFrame:
+    made = lambda rows: stored(rows.withColumn("surrogate", surrogate(F.col("value"), F.col("kind"), F.col("attempt"), F.col("family"), key)), "surrogates")
+    table = made(values.withColumn("attempt", F.lit(0)))
     while True:
         first = table.groupBy("surrogate").agg(F.min(F.struct("attempt", "value")).alias("first"), F.count("*").alias("n")).where("n > 1")
         again = table.join(first, "surrogate").where(F.struct("attempt", "value") != F.col("first")).select("value")
@@ -129,7 +149,7 @@ def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
         if again.isEmpty():
             return table.select("value", "surrogate")
         marked = table.join(again.withColumn("clash", F.lit(1)), "value", "left")
-        table = made(marked.select("value", "kind", (F.col("attempt") + F.coalesce("clash", F.lit(0))).alias("attempt")))
+        table = made(marked.select("value", "kind", "family", (F.col("attempt") + F.coalesce("clash", F.lit(0))).alias("attempt")))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -2,7 +2,9 @@
 
 import re
 
-from skyledger.llm.surrogates import pseudonymise
+from pyspark.sql import functions as F
+
+from skyledger.llm.surrogates import assign_surrogates, pseudonymise
 
 
 def test_surrogates_of_labelled_secrets_and_phone_numbers(spark):
@@ -21,3 +23,14 @@ def test_surrogates_of_labelled_secrets_and_phone_numbers(spark):
     for value in secrets:
         assert re.split("[=:]", value)[0] in out[value]["text"]
     assert [out[v]["text"] for v in plain] == [f"see {v} there" for v in plain]
+
+
+def test_every_surname_has_one_surrogate_of_its_own(spark):
+    """More made-up people than there are names of three syllables."""
+    name = F.concat(F.lit("Q"), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij"))
+    people = spark.range(10_000).select(F.explode(F.array(F.concat(F.lit("Mr. "), name), F.concat(F.lit("Mrs. Ann "), name))).alias("value"))
+    surrogates = {}
+    for r in assign_surrogates(people, "key").collect():
+        surrogates.setdefault(r["value"].split()[-1], set()).add(r["surrogate"].split()[-1])
+    assert len(surrogates) == 10_000 and all(len(s) == 1 for s in surrogates.values())
+    assert len(set().union(*surrogates.values())) == 10_000
