@@ -6,6 +6,9 @@ Parquet, and the next stage reads that as its documents.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,21 @@ from skyledger.llm.surrogates import pseudonymise
 from skyledger.llm.jobs import SURROGATE_KEY
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeping_columns(stage: Stage) -> Stage:
+    """A stage that sees only the columns it works on by name, so that no other is lost to one that it adds."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        names = [c if c in ("doc_id", "text", "lang") else f"other_{k}" for k, c in enumerate(docs.columns)]
+        return stage(spark, docs.toDF(*names), data_dir).select(*names).toDF(*docs.columns)
+
+    return run
+
+
+@keeping_columns
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that have no language: null texts and texts without a letter.
 
@@ -27,16 +45,19 @@ def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return identify(docs, train(docs)).where(has_language).select(*docs.columns)
 
 
+@keeping_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group that shares four fifths of its five-word shingles."""
     return keep_one_of_each(docs)
 
 
+@keeping_columns
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages of the benchmark out, and drops documents that are mostly such passages."""
     return remove_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
 
 
+@keeping_columns
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replaces personal data and secrets by surrogates."""
     return pseudonymise(docs, SURROGATE_KEY).select(*docs.columns)
