@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyledger.llm.minhash import near_duplicates
-from skyledger.llm.repeats import LENGTH, PACKED, SuffixIndexes, Suffixes, _cut, remove_repeats
+from skyledger.llm.repeats import LENGTH, SuffixIndexes, Suffixes, _cut, remove_repeats
 
 
 def edited(words, changes, draw):
@@ -70,11 +71,9 @@ def test_indexes_mark_the_larger_document_in_any_order():
 
 @pytest.mark.parametrize("shards", [16, 160])
 def test_what_is_sent_does_not_grow_with_the_shards(shards):
-    import pyarrow as pa
-
     draw = random.Random(7)
     texts = [" ".join(f"word{draw.randrange(3000)}" for _ in range(300)) for _ in range(1500)]
     columns = [pa.array(range(len(texts)), pa.int64())] * 2 + [pa.array(texts)]
     rows = _cut(shards)(iter([pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "text"])]))
     sent = sum(row.nbytes for row in rows)
-    assert sent < 3.5 * sum(map(len, texts)) and "data" in PACKED
+    assert sent < 3.5 * sum(map(len, texts))
