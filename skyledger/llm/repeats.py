@@ -2,8 +2,9 @@
 
 Each text is cut into overlapping segments such that equal strings of
 ``LENGTH`` bytes always lie in segments with the same key: the smallest hash of
-the string's short substrings. A key belongs to a shard, which first learns all
-keys and then looks only at segments whose key several documents have.
+the string's short substrings. A key belongs to a shard. Shards first get the
+keys alone, and answer which of them several documents have. Only segments with
+such a key are sent after them.
 
 A shard keeps a family of suffix arrays whose sizes grow geometrically. A new
 batch gets an array of its own, which is scanned against every level. Of two
@@ -18,26 +19,36 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.shingles import scramble
-from skyledger.llm.storage import stored
+from skyledger.llm.storage import stored, stored_in_buckets
 
 LENGTH = 50
 #: Bytes of the substrings that choose a key.
 GRAM = 16
-#: Text per shard and text cut up at once, in bytes.
+#: Text per shard, and text in a batch, in bytes. A task searches several shards, one after another.
 SHARD_BYTES = 8 << 20
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 16 << 20
+SHARDS_PER_TASK = 4
+#: Spark's default limit for the buckets of a table. Beyond it a bucket holds more batches.
+MOST_BUCKETS = 100_000
+#: Bits for a document's place in its batch, and for a batch's place in the task that made it.
+PLACE_BITS = 20
 #: Strings whose fingerprints are computed at once, few enough for the cache.
 AT_ONCE = 1 << 14
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Rows without ``data`` come first and list the keys of a batch, those of several documents twice.
-PACKED = "shard int, has_data boolean, keys binary, ids binary, hashes binary, docs binary, starts binary, sizes binary, data binary"
-_FIELDS = [c.split()[0] for c in PACKED.split(", ")]
 _CODEC = "zstd"
 
+TEXTS = "batch long, ids array<long>, sizes array<int>, data binary"
+OFFERED = "shard int, batch long, keys binary, several binary"
+ANSWERED = "batch long, shard int, shared binary"
+SENT = "shard int, batch long, n int, ids binary, docs binary, places binary, data binary"
+FOUND = "batch long, spans binary"
+RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The four and the eight bytes from each place on, as numbers."""
@@ -66,59 +77,125 @@ def _flat(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def _packed(**values) -> pa.RecordBatch:
-    types = {"shard": pa.int32(), "has_data": pa.bool_()}
-    arrays = [pa.array([values.get(f)], types.get(f, pa.binary())) for f in _FIELDS]
-    return pa.RecordBatch.from_arrays(arrays, names=_FIELDS)
+def _table(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
+    names, types = zip(*(field.split() for field in schema.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kinds[t]) for k, t in enumerate(types)], names=list(names))
+
+
+def _batched(batches):
+    """Texts in compressed batches, each with a number of its own."""
+    number = TaskContext.get().partitionId() << PLACE_BITS
+    ids, held, size = [], [], 0
+
+    def flush():
+        return _table(TEXTS, [(number, ids, [len(t) for t in held], pa.compress(b"".join(held), _CODEC, asbytes=True))])
+
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+            ids.append(doc_id.as_py())
+            held.append((text.as_py() or "").encode())
+            # Short texts count for more than their bytes, which bounds their number.
+            size += len(held[-1]) + 64
+            if size >= BATCH_BYTES:
+                yield flush()
+                ids, held, size, number = [], [], 0, number + 1
+    if held:
+        yield flush()
+
+
+def _rows(batches):
+    """Single rows of packed frames, since each may be large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: batch.column(name)[i] for name in batch.schema.names}
+
+
+def _texts(row: dict) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Document ids, text sizes and joined texts of a batch."""
+    sizes = row["sizes"].values.to_numpy().astype(np.int64)
+    return row["ids"].values, sizes, np.frombuffer(pa.decompress(row["data"].as_py(), int(sizes.sum()), _CODEC, asbytes=True), np.uint8)
 
 
-def _cut(shards: int):
-    """Per batch and shard, the keys of all segments, and the segments with only the documents they are from."""
+def _by_shard(sizes: np.ndarray, data: np.ndarray, shards: int):
+    """Per shard of a batch, its segments: documents, starts, sizes and keys."""
+    ends = np.cumsum(sizes)
+    long = np.flatnonzero(sizes >= LENGTH)
+    if not len(long):
+        return
+    parts = [segments(data[ends[d] - sizes[d] : ends[d]]) for d in long]
+    starts, lengths, keys = (np.concatenate(x) for x in zip(*parts))
+    doc = np.repeat(long, [len(p[0]) for p in parts])
+    shard = (keys % np.uint64(shards)).astype(np.int32)
+    keys = (keys // np.uint64(shards)).astype(np.uint32)
+    order = np.argsort(shard, kind="stable")
+    for at in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+        yield int(shard[at[0]]), doc[at], starts[at], lengths[at], keys[at]
+
+
+def _offered(shards: int):
+    """Per batch and shard, the distinct keys in order, and which of them several documents of the batch have."""
 
     def run(batches):
-        held, size = [], 0
-
-        def flush():
-            joined = np.concatenate([np.frombuffer(t, np.uint8) for _, _, t in held])
-            offsets = np.cumsum([0, *(len(t) for _, _, t in held)])
-            parts = [segments(np.frombuffer(t, np.uint8)) for _, _, t in held]
-            starts, sizes, keys = (np.concatenate(x) for x in zip(*parts))
-            doc = np.repeat(np.arange(len(held), dtype=np.int32), [len(p[0]) for p in parts])
-            ids, hashes = (np.array([h[k] for h in held], np.int64) for k in (0, 1))
-            shard = (keys % np.uint64(shards)).astype(np.int32)
-            keys = (keys // np.uint64(shards)).astype(np.uint32)
-            order = np.argsort(shard, kind="stable")
-            bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-            for k in np.flatnonzero(np.diff(bounds)).tolist():
-                at = order[bounds[k] : bounds[k + 1]]
-                once = np.unique(keys[at].astype(np.uint64) << np.uint64(32) | doc[at].astype(np.uint64)) >> np.uint64(32)
+        for row in _rows(batches):
+            _, sizes, data = _texts(row)
+            out = []
+            for shard, doc, _, _, keys in _by_shard(sizes, data, shards):
+                once = np.unique(keys.astype(np.uint64) << np.uint64(32) | doc.astype(np.uint64)) >> np.uint64(32)
                 distinct, counts = np.unique(once.astype(np.uint32), return_counts=True)
-                yield _packed(shard=k, has_data=False, keys=np.concatenate([distinct, distinct[counts > 1]]).tobytes())
-                here, docs = np.unique(doc[at], return_inverse=True)
-                data = joined[_flat(starts[at] + offsets[doc[at]], sizes[at])]
-                yield _packed(
-                    shard=k, has_data=True, keys=keys[at].tobytes(), ids=ids[here].tobytes(), hashes=hashes[here].tobytes(), docs=docs.astype(np.int32).tobytes(),
-                    starts=starts[at].astype(np.int32).tobytes(), sizes=sizes[at].astype(np.int32).tobytes(), data=pa.compress(data.tobytes(), _CODEC, asbytes=True),
-                )
-
-        for batch in batches:
-            for doc_id, text_hash, text in zip(*(batch.column(c) for c in ("doc_id", "text_hash", "text"))):
-                data = (text.as_py() or "").encode()
-                if len(data) >= LENGTH:
-                    # A document without an id comes after all others.
-                    held.append((doc_id.as_py() if doc_id.is_valid else np.iinfo(np.int64).max, text_hash.as_py(), data))
-                    size += len(data)
-                if size >= BATCH_BYTES:
-                    yield from flush()
-                    held, size = [], 0
-        if held:
-            yield from flush()
+                out.append((shard, row["batch"].as_py(), distinct.tobytes(), np.packbits(counts > 1).tobytes()))
+            yield _table(OFFERED, out)
+
+    return run
+
+
+def _answered(batches):
+    """For each batch, one bit per key that it offered: whether another document has it too. Rows come by shard."""
+
+    def answers(held):
+        several = [k[np.unpackbits(more, count=len(k)).astype(bool)] for _, k, more in held]
+        distinct, counts = np.unique(np.concatenate([*(k for _, k, _ in held), *several]), return_counts=True)
+        shared = distinct[counts > 1]
+        masks = [(batch, np.isin(k, shared, assume_unique=True)) for batch, k, _ in held]
+        return _table(ANSWERED, [(batch, shard, np.packbits(m).tobytes()) for batch, m in masks if m.any()])
+
+    shard, held = None, []
+    for row in _rows(batches):
+        if row["shard"].as_py() != shard and held:
+            yield answers(held)
+            held = []
+        shard = row["shard"].as_py()
+        held.append((row["batch"].as_py(), np.frombuffer(row["keys"].as_py(), np.uint32), np.frombuffer(row["several"].as_py(), np.uint8)))
+    if held:
+        yield answers(held)
+
+
+def _sent(shards: int):
+    """Per batch and shard, the segments whose keys are shared, with the documents they are from."""
+
+    def run(batches):
+        for row in _rows(batches):
+            answers = {a["shard"]: np.frombuffer(a["shared"], np.uint8) for a in row["answers"].as_py()}
+            ids, sizes, data = _texts(row)
+            # A document without an id comes after all others.
+            ids, offsets = ids.fill_null(np.iinfo(np.int64).max).to_numpy(), np.cumsum(sizes) - sizes
+            for shard, doc, starts, lengths, keys in _by_shard(sizes, data, shards):
+                if shard not in answers:
+                    continue
+                distinct, which = np.unique(keys, return_inverse=True)
+                use = np.unpackbits(answers[shard], count=len(distinct)).astype(bool)[which]
+                doc, starts, lengths = doc[use], starts[use], lengths[use]
+                here, docs = np.unique(doc, return_inverse=True)
+                places = np.concatenate([docs, starts, lengths]).astype(np.int32)
+                strings = data[_flat(starts + offsets[doc], lengths)]
+                packed = (pa.compress(x.tobytes(), _CODEC, asbytes=True) for x in (places, strings))
+                yield _table(SENT, [(shard, row["batch"].as_py(), len(doc), ids[here].tobytes(), here.astype(np.int32).tobytes(), *packed)])
 
     return run
 
 
 class Suffixes:
-    """Sorted fingerprints of suffixes, each with the id and text hash of its document and its place there."""
+    """Sorted fingerprints of suffixes, each with its document's id, its document's number and its place there."""
 
     def __init__(self, prints: np.ndarray, *where: np.ndarray, kind: str | None = None):
         order = np.argsort(prints, kind=kind)
@@ -170,16 +247,13 @@ class SuffixIndexes:
         return [np.concatenate(x) for x in zip(*lost)]
 
 
-def _suffixes(row: dict, shared: np.ndarray) -> Suffixes:
-    """Every string of ``LENGTH`` bytes in the segments of a packed row whose keys are shared."""
-    docs, starts, sizes = (np.frombuffer(row[f], np.int32).astype(np.int64) for f in ("docs", "starts", "sizes"))
-    keys = np.frombuffer(row["keys"], np.uint32)
-    use = np.isin(keys, shared)
-    count = sizes[use] - LENGTH + 1
-    places = _flat((np.cumsum(sizes) - sizes)[use], count)
-    if not len(places):
-        return Suffixes(np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3)
-    data = pa.decompress(row["data"], int(sizes.sum()), _CODEC, asbytes=True)
+def _suffixes(row: dict) -> Suffixes:
+    """Every string of ``LENGTH`` bytes in the segments of a sent row."""
+    n = row["n"].as_py()
+    docs, starts, sizes = np.frombuffer(pa.decompress(row["places"].as_py(), 12 * n, _CODEC, asbytes=True), np.int32).astype(np.int64).reshape(3, n)
+    data = pa.decompress(row["data"].as_py(), int(sizes.sum()), _CODEC, asbytes=True)
+    count = sizes - LENGTH + 1
+    places = _flat(np.cumsum(sizes) - sizes, count)
     _, eight = _words(np.frombuffer(data, np.uint8))
     prints = np.empty(len(places), np.uint64)
     for k in range(0, len(places), AT_ONCE):
@@ -188,66 +262,52 @@ def _suffixes(row: dict, shared: np.ndarray) -> Suffixes:
         for offset in (*range(0, LENGTH - 8, 8), LENGTH - 8):
             value = scramble(value * _MIX + eight[at + offset])
         prints[k : k + AT_ONCE] = value
-    doc = np.repeat(docs[use], count)
-    ids, hashes = (np.frombuffer(row[f], np.int64)[doc] for f in ("ids", "hashes"))
-    return Suffixes(prints, ids, hashes, _flat(starts[use], count))
-
+    doc = np.repeat(docs, count)
+    numbers = row["batch"].as_py() << PLACE_BITS | np.frombuffer(row["docs"].as_py(), np.int32).astype(np.int64)
+    return Suffixes(prints, np.frombuffer(row["ids"].as_py(), np.int64)[doc], numbers[doc], _flat(starts, count))
 
-FOUND = "doc_id long, text_hash long, firsts array<long>, ends array<long>"
 
-
-def _spans(ids: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    """The strings that start at these places, joined to spans; one row per document."""
-    order = np.lexsort((starts, hashes, ids))
-    ids, hashes, starts = ids[order], hashes[order], starts[order]
-    other = np.concatenate([[True], (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])])
-    new = np.flatnonzero(other | (np.diff(starts, prepend=-2) > 1))
+def _spans(numbers: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """The strings that start at these places, joined to spans of (document, first, end); one row per batch."""
+    order = np.lexsort((starts, numbers))
+    numbers, starts = numbers[order], starts[order]
+    new = np.flatnonzero(np.concatenate([[True], (numbers[1:] != numbers[:-1]) | (np.diff(starts) > 1)]))
     last = np.append(new[1:], len(starts)) - 1
-    owners = np.flatnonzero(other[new])
-    bounds = pa.array(np.append(owners, len(new)), pa.int32())
-    spans = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (starts[new], starts[last] + LENGTH)]
-    at = new[owners]
-    return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(hashes[at]), *spans], names=["doc_id", "text_hash", "firsts", "ends"])
+    batch, doc = numbers[new] >> PLACE_BITS, numbers[new] & (1 << PLACE_BITS) - 1
+    spans = np.stack([doc, starts[new], starts[last] + LENGTH], axis=1).astype(np.int32)
+    cuts = np.flatnonzero(np.diff(batch)) + 1
+    return _table(FOUND, [(int(batch[k]), part.tobytes()) for k, part in zip([0, *cuts], np.split(spans, cuts))])
 
 
 def _matched(batches):
-    """Spans of each document that an earlier one holds; a partition has whole shards, one after another."""
-    index, shard, keys, shared = SuffixIndexes(), None, [], None
-    for batch in batches:
-        for i in range(batch.num_rows):
-            row = batch.slice(i, 1).to_pylist()[0]
-            if row["shard"] != shard:
-                index, shard, keys, shared = SuffixIndexes(), row["shard"], [], None
-            if not row["has_data"]:
-                keys.append(np.frombuffer(row["keys"], np.uint32))
-                continue
-            if shared is None:
-                distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
-                shared, keys = distinct[counts > 1], []
-            lost = index.add(_suffixes(row, shared))
-            if len(lost[0]):
-                yield _spans(*lost)
-
-
-RESULT = "n_bytes long, n_removed long, n_spans long, kept binary"
+    """Spans that a document with a smaller id holds too; a partition has whole shards, one after another."""
+    index, shard = SuffixIndexes(), None
+    for row in _rows(batches):
+        if row["shard"].as_py() != shard:
+            index, shard = SuffixIndexes(), row["shard"].as_py()
+        _, numbers, starts = index.add(_suffixes(row))
+        if len(starts):
+            yield _spans(numbers, starts)
 
 
 def _removed(batches):
-    for batch in batches:
-        out = []
-        for text, firsts, ends in zip(*(batch.column(c) for c in ("text", "firsts", "ends"))):
-            data = (text.as_py() or "").encode()
-            kept, at, spans = [], 0, 0
-            for first, end in sorted(zip(np.concatenate(firsts.as_py()).astype(int).tolist(), np.concatenate(ends.as_py()).astype(int).tolist())) if firsts.is_valid else ():
-                if first > at or not spans:
-                    spans += 1
-                    kept.append(data[at:first])
-                at = max(at, end)
-            kept = b"".join([*kept, data[at:]])
-            out.append((len(data), len(data) - len(kept), spans, kept))
-        names = ["n_bytes", "n_removed", "n_spans", "kept"]
-        arrays = [pa.array([r[i] for r in out], pa.binary() if i == 3 else pa.int64()) for i in range(4)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], names=["doc_id", *names])
+    for row in _rows(batches):
+        ids, sizes, data = _texts(row)
+        begin = np.cumsum(sizes) - sizes
+        change = np.zeros(len(data) + 1, np.int32)
+        for spans in row["spans"].as_py() or ():
+            doc, first, end = np.frombuffer(spans, np.int32).astype(np.int64).reshape(-1, 3).T
+            np.add.at(change, begin[doc] + first, 1)
+            np.add.at(change, begin[doc] + end, -1)
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+        opens = gone.copy()
+        opens[1:] &= ~gone[:-1]
+        # A run ends with its text, also where the next text begins with one.
+        opens[begin[sizes > 0]] = gone[begin[sizes > 0]]
+        removed, spans = (np.diff(np.append(0, np.cumsum(x))[np.append(begin, len(data))]) for x in (gone, opens))
+        ends = np.append(0, np.cumsum(sizes - removed)).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
+        yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(removed), pa.array(spans), kept], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -255,15 +315,23 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     A byte goes when it lies in a string of ``LENGTH`` bytes that also starts in
     a document with a smaller integer id. Matches are judged on the whole input,
-    and never run across documents. Null texts are empty. Rows with the same id
-    remove nothing from each other; rows without an id come last. Other columns
-    are left out.
+    and never run across documents. Null texts are empty, and an empty table
+    gives an empty result. Rows with the same id remove nothing from each other;
+    rows without an id come last. Other columns are left out.
     """
-    source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     total = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    shards = total // SHARD_BYTES + 1
-    packed = source.mapInArrow(_cut(shards), PACKED)
-    found = stored(packed.repartition(shards, "shard").sortWithinPartitions("shard", "has_data").mapInArrow(_matched, FOUND), "repeats")
-    spans = found.groupBy(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")).agg(F.collect_list("firsts").alias("firsts"), F.collect_list("ends").alias("ends"))
-    own = F.coalesce("doc_id", F.lit((1 << 63) - 1))
-    return source.join(spans, (own == F.col("id")) & (F.col("text_hash") == F.col("hash")), "left").select("doc_id", "text", "firsts", "ends").mapInArrow(_removed, f"doc_id long, {RESULT}")
+    shards, buckets = total // SHARD_BYTES + 1, min(total // BATCH_BYTES + 1, MOST_BUCKETS)
+    tasks = -(-shards // SHARDS_PER_TASK)
+    texts = stored_in_buckets(source.mapInArrow(_batched, TEXTS), "batch", buckets, "texts")
+
+    def by_batch(df: DataFrame, column) -> DataFrame:
+        return df.repartition(buckets, "batch").groupBy("batch").agg(F.collect_list(column)).toDF("batch", "found").hint("shuffle_hash")
+
+    def by_shard(df: DataFrame) -> DataFrame:
+        return df.repartition(tasks, "shard").sortWithinPartitions("shard")
+
+    answers = by_shard(texts.mapInArrow(_offered(shards), OFFERED)).mapInArrow(_answered, ANSWERED)
+    wanted = texts.join(by_batch(answers, F.struct("shard", "shared")).withColumnRenamed("found", "answers"), "batch")
+    found = stored(by_shard(wanted.mapInArrow(_sent(shards), SENT)).mapInArrow(_matched, FOUND), "repeats")
+    return texts.join(by_batch(found, "spans").withColumnRenamed("found", "spans"), "batch", "left").mapInArrow(_removed, RESULT)

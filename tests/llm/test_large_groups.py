@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm.minhash import near_duplicates
-from skyledger.llm.repeats import LENGTH, SuffixIndexes, Suffixes, _cut, remove_repeats
+from skyledger.llm.repeats import LENGTH, SuffixIndexes, Suffixes, _answered, _offered, _sent, _table, TEXTS, remove_repeats
 
 
 def edited(words, changes, draw):
@@ -73,7 +73,10 @@ def test_indexes_mark_the_larger_document_in_any_order():
 def test_what_is_sent_does_not_grow_with_the_shards(shards):
     draw = random.Random(7)
     texts = [" ".join(f"word{draw.randrange(3000)}" for _ in range(300)) for _ in range(1500)]
-    columns = [pa.array(range(len(texts)), pa.int64())] * 2 + [pa.array(texts)]
-    rows = _cut(shards)(iter([pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "text"])]))
-    sent = sum(row.nbytes for row in rows)
-    assert sent < 3.5 * sum(map(len, texts))
+    data = "".join(texts).encode()
+    batch = _table(TEXTS, [(0, list(range(len(texts))), [len(t) for t in texts], pa.compress(data, "zstd", asbytes=True))])
+    offered = pa.Table.from_batches(_offered(shards)([batch])).sort_by("shard")
+    answered = pa.Table.from_batches(_answered(offered.to_batches()))
+    answers = pa.array([answered.select(["shard", "shared"]).to_pylist()])
+    sent = sum(row.nbytes for row in _sent(shards)([batch.append_column("answers", answers)]))
+    assert answered.num_rows and sent and offered.nbytes + answered.nbytes + sent < len(data)
