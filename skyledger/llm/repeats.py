@@ -31,7 +31,7 @@ LENGTH = 50
 GRAM = 16
 #: Text per shard, and text in a batch, in bytes. A task searches several shards, one after another.
 SHARD_BYTES = 8 << 20
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 SHARDS_PER_TASK = 4
 #: Spark's default limit for the buckets of a table. Beyond it a bucket holds more batches.
 MOST_BUCKETS = 100_000
@@ -299,12 +299,12 @@ def _removed(batches):
             doc, first, end = np.frombuffer(spans, np.int32).astype(np.int64).reshape(-1, 3).T
             np.add.at(change, begin[doc] + first, 1)
             np.add.at(change, begin[doc] + end, -1)
-        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+        gone = np.cumsum(change, out=change)[:-1] > 0
         opens = gone.copy()
         opens[1:] &= ~gone[:-1]
         # A run ends with its text, also where the next text begins with one.
         opens[begin[sizes > 0]] = gone[begin[sizes > 0]]
-        removed, spans = (np.diff(np.append(0, np.cumsum(x))[np.append(begin, len(data))]) for x in (gone, opens))
+        removed, spans = (np.diff(np.append(np.int32(0), np.cumsum(x, dtype=np.int32))[np.append(begin, len(data))]).astype(np.int64) for x in (gone, opens))
         ends = np.append(0, np.cumsum(sizes - removed)).astype(np.int32)
         kept = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data[~gone])])
         yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(removed), pa.array(spans), kept], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
