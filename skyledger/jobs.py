@@ -15,9 +15,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.dates import shift_days
 from skyledger.operators.counts import airline_daily_counts, route_daily_counts
 from skyledger.operators.delays import monthly_airline_delays
 from skyledger.operators.file_dates import with_file_date, with_source_date
+from skyledger.operators.history import version_history
+from skyledger.operators.key_types import landing_key_types
 from skyledger.operators.lateness import landing_delays, late_rows_by_file, repeated_rows_by_day
 from skyledger.operators.ordering import (
     PREVIEW_ROWS,
@@ -27,17 +30,21 @@ from skyledger.operators.ordering import (
     sorted_route_counts,
 )
 from skyledger.operators.shift import shift_flight_dates
+from skyledger.operators.versions import with_landing_time
 from skyledger.operators.volume import airline_volume_check
 from skyledger.plans.corrected import corrected_warehouse_refresh
 from skyledger.plans.day_layout import write_clustered_by_day
 from skyledger.plans.day_read import read_day_partition
+from skyledger.plans.lookups import rows_read_by_lookup, write_for_lookups
 from skyledger.schema import (
     AIRLINE_KEYS,
     AIRLINE_TABLE,
     DATABASE,
     DATE_COLUMN,
     FILE_SHIFT_DAYS,
+    FLIGHT_COLUMNS,
     FLIGHTS_TABLE,
+    HISTORY_TABLE,
     ROUTE_KEYS,
     ROUTE_TABLE,
     ROW_SHIFT_DAYS,
@@ -56,6 +63,7 @@ from skyledger.sinks.tables import (
     write_airline_table,
     write_flights_table,
     write_route_table,
+    write_table,
 )
 from skyledger.sources.records import read_flight_records
 
@@ -181,6 +189,57 @@ SELECT id, flight_num, airline_code, source_airport, destination_airport, distan
        arrival_time, departure_delay, arrival_delay, airtime, flight_date + 753 AS flight_date
 FROM ranked WHERE place = 1 OR id IS NULL
 """
+FLIGHT_HISTORY_SQL = """
+WITH landed AS (
+    SELECT file_name AS source_file, max(landed_at) AS landed_at
+    FROM file_landings WHERE folder = 'input' GROUP BY file_name
+), versions AS (
+    SELECT r.* EXCLUDE (source_file) REPLACE (flight_date + 753 AS flight_date), landed_at
+    FROM flight_records r LEFT JOIN landed USING (source_file)
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY id, landed_at
+        ORDER BY flight_num DESC NULLS LAST, airline_code DESC NULLS LAST, flight_date DESC NULLS LAST,
+                 source_airport DESC NULLS LAST, destination_airport DESC NULLS LAST, distance DESC NULLS LAST,
+                 departure_time DESC NULLS LAST, arrival_time DESC NULLS LAST,
+                 departure_delay DESC NULLS LAST, arrival_delay DESC NULLS LAST, airtime DESC NULLS LAST
+    ) AS place
+    FROM versions WHERE id IS NOT NULL
+), ordered AS (
+    SELECT * EXCLUDE (place), row_number() OVER (PARTITION BY id ORDER BY landed_at NULLS FIRST) AS k
+    FROM ranked WHERE place = 1
+), changed AS (
+    SELECT a.* FROM ordered a LEFT JOIN ordered b ON a.id = b.id AND a.k = b.k + 1
+    WHERE b.id IS NULL
+       OR (a.flight_num, a.airline_code, a.flight_date, a.source_airport, a.destination_airport, a.distance,
+           a.departure_time, a.arrival_time, a.departure_delay, a.arrival_delay, a.airtime) IS DISTINCT FROM
+          (b.flight_num, b.airline_code, b.flight_date, b.source_airport, b.destination_airport, b.distance,
+           b.departure_time, b.arrival_time, b.departure_delay, b.arrival_delay, b.airtime)
+)
+SELECT * EXCLUDE (k, landed_at), landed_at AS valid_from, lead(landed_at) OVER (PARTITION BY id ORDER BY k) AS valid_to
+FROM changed
+UNION ALL
+SELECT * EXCLUDE (landed_at), landed_at, NULL FROM versions WHERE id IS NULL
+"""
+LANDING_KEY_TYPES_SQL = """
+WITH objects AS (
+    SELECT file_name, unnest(CASE json_type(line) WHEN 'ARRAY' THEN from_json(line, '["JSON"]') ELSE [line::JSON] END) AS o
+    FROM flight_files
+    WHERE file_name LIKE '%.json' AND json_valid(line)
+      AND (json_type(line) = 'OBJECT' OR json_type(line) = 'ARRAY' AND list_bool_and(list_transform(from_json(line, '["JSON"]'), lambda x: json_type(x) = 'OBJECT')))
+), found AS (
+    SELECT file_name, e.key, CASE
+        WHEN e.type = 'VARCHAR' THEN 'string' WHEN e.type IN ('BIGINT', 'UBIGINT', 'HUGEINT') THEN 'integer'
+        WHEN e.type = 'DOUBLE' THEN 'decimal' ELSE lower(e.type) END AS json_type
+    FROM objects, json_each(o) e
+), landed AS (
+    SELECT file_name, min(landed_at) AS landed_at FROM file_landings WHERE folder = 'landing' GROUP BY file_name
+)
+SELECT key, json_type, key IN ('id', 'flight_num', 'airline_code', 'flight_date', 'source_airport', 'destination_airport',
+       'distance', 'departure_time', 'arrival_time', 'departure_delay', 'arrival_delay', 'airtime') AS is_declared,
+       count(*) AS n_records, count(DISTINCT file_name) AS n_files, min(landed_at) AS first_landed_at
+FROM found LEFT JOIN landed USING (file_name) GROUP BY key, json_type
+"""
 AIRLINE_VOLUME_SQL = """
 WITH counts AS (
     SELECT flight_date + 753 AS flight_date, airline_code, count(*) AS n
@@ -375,3 +434,24 @@ def corrected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def airline_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's flights per shifted day beside its mean on that weekday in the four weeks before."""
     return airline_volume_check(shifted_flights(spark, data_dir))
+
+
+def flight_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every shifted record, with the time span in which it was current, as a table; return its rows."""
+    landed = with_landing_time(flight_records(spark, data_dir), file_listing(spark, data_dir))
+    name = f"{DATABASE}.{HISTORY_TABLE}"
+    history = version_history(landed).withColumn(DATE_COLUMN, shift_days(DATE_COLUMN, ROW_SHIFT_DAYS))
+    write_table(history, name, f"{_table_dir(spark)}/{HISTORY_TABLE}")
+    return spark.table(name)
+
+
+def key_types_in_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys and value types the landing files' records hold, and since when."""
+    return landing_key_types(spark.read.parquet(f"{data_dir}/flight_files.parquet"), file_listing(spark, data_dir))
+
+
+def lookup_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write shifted flights clustered by airline and both airports; report how much of them each lookup reads."""
+    path = work_dir(spark, "lookups")
+    write_for_lookups(shifted_flights(spark, data_dir).select(*FLIGHT_COLUMNS), path)
+    return rows_read_by_lookup(spark, path)

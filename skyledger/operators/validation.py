@@ -38,7 +38,7 @@ def _parse_object(text: Column, schema: T.StructType) -> Column:
     )
 
 
-def _is_one_value(line: Column) -> Column:
+def is_one_value(line: Column) -> Column:
     """Whether a line is one JSON value and nothing else.
 
     The parser stops after the first value, so the line is put into an object
@@ -72,7 +72,7 @@ def classify_lines(lines: DataFrame, schema: T.StructType = FLIGHT_SCHEMA) -> Da
     return lines.withColumns(
         {
             "blank": blank,
-            "bad": ~blank & (F.when(is_array, array_bad).otherwise(object_bad) | ~_is_one_value(line)),
+            "bad": ~blank & (F.when(is_array, array_bad).otherwise(object_bad) | ~is_one_value(line)),
             "records": F.when(is_array, parsed_elements).otherwise(F.array(parsed_object)),
         }
     )

@@ -41,6 +41,8 @@ DATABASE = "flight_data"
 FLIGHTS_TABLE = "flights"
 AIRLINE_TABLE = "count_total_flight_airlines_per_day"
 ROUTE_TABLE = "count_flight_travels_per_day"
+# The table that holds every version of every record.
+HISTORY_TABLE = "flight_history"
 
 # Group keys of the two daily summaries.
 AIRLINE_KEYS = ["flight_date", "airline_code"]

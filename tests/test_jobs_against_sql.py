@@ -30,6 +30,8 @@ CASES = [
     (jobs.repeated_rows_per_day, jobs.REPEATED_ROWS_BY_DAY_SQL, False),
     (jobs.corrected_tables, jobs.CORRECTED_FLIGHTS_SQL, False),
     (jobs.airline_volumes, jobs.AIRLINE_VOLUME_SQL, False),
+    (jobs.flight_versions, jobs.FLIGHT_HISTORY_SQL, False),
+    (jobs.key_types_in_landing, jobs.LANDING_KEY_TYPES_SQL, False),
 ]
 
 
@@ -54,6 +56,8 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.repeated_rows_per_day,
     jobs.corrected_tables,
     jobs.airline_volumes,
+    jobs.flight_versions,
+    jobs.key_types_in_landing,
 )]
 
 
