@@ -32,6 +32,7 @@ from skyledger.operators.ordering import (
 from skyledger.operators.shift import shift_flight_dates
 from skyledger.operators.versions import with_landing_time
 from skyledger.operators.volume import airline_volume_check
+from skyledger.plans.changes import apply_landings, read_changes
 from skyledger.plans.corrected import corrected_warehouse_refresh
 from skyledger.plans.day_layout import write_clustered_by_day
 from skyledger.plans.day_read import read_day_partition
@@ -189,6 +190,37 @@ SELECT id, flight_num, airline_code, source_airport, destination_airport, distan
        arrival_time, departure_delay, arrival_delay, airtime, flight_date + 753 AS flight_date
 FROM ranked WHERE place = 1 OR id IS NULL
 """
+SUMMARY_CHANGES_SQL = """
+WITH landed AS (
+    SELECT file_name AS source_file, max(landed_at) AS landed_at
+    FROM file_landings WHERE folder = 'input' GROUP BY file_name
+), records AS (
+    SELECT r.*, landed_at, CAST(timezone('UTC', landed_at) AS DATE) AS landing_day
+    FROM flight_records r LEFT JOIN landed USING (source_file)
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY id, landing_day
+        ORDER BY landed_at DESC NULLS LAST, flight_num DESC NULLS LAST, airline_code DESC NULLS LAST,
+                 flight_date DESC NULLS LAST, source_airport DESC NULLS LAST,
+                 destination_airport DESC NULLS LAST, distance DESC NULLS LAST,
+                 departure_time DESC NULLS LAST, arrival_time DESC NULLS LAST,
+                 departure_delay DESC NULLS LAST, arrival_delay DESC NULLS LAST, airtime DESC NULLS LAST
+    ) AS place
+    FROM records
+), spans AS (
+    SELECT landing_day, flight_date, airline_code,
+           lead(landing_day) OVER (PARTITION BY id ORDER BY landing_day NULLS FIRST) AS ends
+    FROM ranked WHERE place = 1 AND id IS NOT NULL
+    UNION ALL
+    SELECT landing_day, flight_date, airline_code, NULL FROM records WHERE id IS NULL
+), moves AS (
+    SELECT landing_day, flight_date, airline_code, 1 AS step FROM spans
+    UNION ALL
+    SELECT ends, flight_date, airline_code, -1 FROM spans WHERE ends IS NOT NULL
+)
+SELECT landing_day, flight_date + 753 AS flight_date, airline_code, CAST(sum(step) AS BIGINT) AS change
+FROM moves GROUP BY ALL HAVING sum(step) <> 0
+"""
 FLIGHT_HISTORY_SQL = """
 WITH landed AS (
     SELECT file_name AS source_file, max(landed_at) AS landed_at
@@ -431,6 +463,20 @@ def corrected_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrected_warehouse_refresh(spark, records, listing, _table_dir(spark))
 
 
+def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep both summaries by the changes of each landing day, in one run up to the middle of the landings and one for the rest.
+
+    Returns what each landing day changed in the airline summary.
+    """
+    records, listing = flight_records(spark, data_dir), file_listing(spark, data_dir)
+    first, last = listing.agg(F.to_date(F.min("landed_at")), F.to_date(F.max("landed_at"))).first()
+    root = work_dir(spark, "summary-changes")
+    if first is not None:
+        apply_landings(spark, records, listing, root, through=first + (last - first) // 2)
+    apply_landings(spark, records, listing, root)
+    return read_changes(spark, root, "airline")
+
+
 def airline_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's flights per shifted day beside its mean on that weekday in the four weeks before."""
     return airline_volume_check(shifted_flights(spark, data_dir))

@@ -29,6 +29,7 @@ CASES = [
     (jobs.landing_delay_per_file, jobs.LANDING_DELAYS_SQL, False),
     (jobs.repeated_rows_per_day, jobs.REPEATED_ROWS_BY_DAY_SQL, False),
     (jobs.corrected_tables, jobs.CORRECTED_FLIGHTS_SQL, False),
+    (jobs.summary_changes, jobs.SUMMARY_CHANGES_SQL, False),
     (jobs.airline_volumes, jobs.AIRLINE_VOLUME_SQL, False),
     (jobs.flight_versions, jobs.FLIGHT_HISTORY_SQL, False),
     (jobs.key_types_in_landing, jobs.LANDING_KEY_TYPES_SQL, False),
@@ -55,6 +56,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     jobs.late_rows_per_input_file,
     jobs.repeated_rows_per_day,
     jobs.corrected_tables,
+    jobs.summary_changes,
     jobs.airline_volumes,
     jobs.flight_versions,
     jobs.key_types_in_landing,
