@@ -159,7 +159,7 @@ def _joined(texts, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _trainer(shared, turn: int, rate: float):
-    """Trains on every ``ROUNDS``-th text of a partition and gives the weights, with the sums of squares, in parts."""
+    """Trains on every ``ROUNDS``-th text of a partition and gives the weights, with the roots of the sums of squares, in parts."""
 
     def run(batches):
         model, codes, seen, place = shared.value, WordCodes(), 0, turn
@@ -173,7 +173,8 @@ def _trainer(shared, turn: int, rate: float):
                     model.step(features[k : k + TOKENS], classes[k : k + TOKENS], rate)
                 seen += len(words)
         if seen:
-            table = np.column_stack([model.weights, model.squares]).astype("<f4")
+            # Two bytes a number, which is exact enough for a mean; roots keep the sums in their range.
+            table = np.column_stack([model.weights, np.minimum(np.sqrt(model.squares), 60_000)]).astype("<f2")
             parts = [table[k : k + PART].tobytes() for k in range(0, len(table), PART)]
             yield pa.RecordBatch.from_arrays([pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary()), pa.array([seen] * len(parts), pa.int64())], names=["part", "weights", "seen"])
 
@@ -186,7 +187,7 @@ def _mean(batches):
     for batch in batches:
         for part, weights, seen in zip(*batch.columns):
             total = totals.setdefault(part.as_py(), [0.0, 0])
-            total[0] = total[0] + np.frombuffer(weights.as_py(), "<f4") * float(seen.as_py())
+            total[0] = total[0] + np.frombuffer(weights.as_py(), "<f2").astype(float) * seen.as_py()
             total[1] += seen.as_py()
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array([(w / n).astype("<f4").tobytes() for w, n in totals.values()], pa.binary())], names=["part", "weights"])
 
@@ -199,7 +200,7 @@ def train_classes(training: DataFrame, model: ClassModel, rate: float) -> ClassM
         parts = sorted(trained.repartition("part").mapInArrow(_mean, "part int, weights binary").collect())
         if parts:
             table = np.frombuffer(b"".join(r["weights"] for r in parts), "<f4").reshape(-1, CLASSES + 1)
-            model.weights, model.squares = table[:, :CLASSES].copy(), table[:, CLASSES].copy()
+            model.weights, model.squares = table[:, :CLASSES].copy(), table[:, CLASSES] ** 2
     return model
 
 
