@@ -35,6 +35,10 @@ BATCH_BYTES = 8 << 20
 SHARDS_PER_TASK = 4
 #: Spark's default limit for the buckets of a table. Beyond it a bucket holds more batches.
 MOST_BUCKETS = 100_000
+#: Suffixes that a shard gathers, from however many batches, before it adds them to its arrays.
+SUFFIXES_AT_ONCE = 1 << 20
+#: Packed segments sent on together, in bytes.
+SENT_AT_ONCE = 1 << 20
 #: Bits for a document's place in its batch, and for a batch's place in the task that made it.
 PLACE_BITS = 20
 #: Strings whose fingerprints are computed at once, few enough for the cache.
@@ -179,6 +183,7 @@ def _sent(shards: int):
             ids, sizes, data = _texts(row)
             # A document without an id comes after all others.
             ids, offsets = ids.fill_null(np.iinfo(np.int64).max).to_numpy(), np.cumsum(sizes) - sizes
+            out, held = [], 0
             for shard, doc, starts, lengths, keys in _by_shard(sizes, data, shards):
                 if shard not in answers:
                     continue
@@ -189,7 +194,13 @@ def _sent(shards: int):
                 places = np.concatenate([docs, starts, lengths]).astype(np.int32)
                 strings = data[_flat(starts + offsets[doc], lengths)]
                 packed = (pa.compress(x.tobytes(), _CODEC, asbytes=True) for x in (places, strings))
-                yield _table(SENT, [(shard, row["batch"].as_py(), len(doc), ids[here].tobytes(), here.astype(np.int32).tobytes(), *packed)])
+                out.append((shard, row["batch"].as_py(), len(doc), ids[here].tobytes(), here.astype(np.int32).tobytes(), *packed))
+                held += len(out[-1][-1])
+                if held >= SENT_AT_ONCE:
+                    yield _table(SENT, out)
+                    out, held = [], 0
+            if out:
+                yield _table(SENT, out)
 
     return run
 
@@ -247,8 +258,8 @@ class SuffixIndexes:
         return [np.concatenate(x) for x in zip(*lost)]
 
 
-def _suffixes(row: dict) -> Suffixes:
-    """Every string of ``LENGTH`` bytes in the segments of a sent row."""
+def _suffixes(row: dict) -> tuple[np.ndarray, ...]:
+    """Every string of ``LENGTH`` bytes in the segments of a sent row: its fingerprint and where it is, as in ``Suffixes``."""
     n = row["n"].as_py()
     docs, starts, sizes = np.frombuffer(pa.decompress(row["places"].as_py(), 12 * n, _CODEC, asbytes=True), np.int32).astype(np.int64).reshape(3, n)
     data = pa.decompress(row["data"].as_py(), int(sizes.sum()), _CODEC, asbytes=True)
@@ -264,7 +275,7 @@ def _suffixes(row: dict) -> Suffixes:
         prints[k : k + AT_ONCE] = value
     doc = np.repeat(docs, count)
     numbers = row["batch"].as_py() << PLACE_BITS | np.frombuffer(row["docs"].as_py(), np.int32).astype(np.int64)
-    return Suffixes(prints, np.frombuffer(row["ids"].as_py(), np.int64)[doc], numbers[doc], _flat(starts, count))
+    return prints, np.frombuffer(row["ids"].as_py(), np.int64)[doc], numbers[doc], _flat(starts, count)
 
 
 def _spans(numbers: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
@@ -280,14 +291,28 @@ def _spans(numbers: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
 
 
 def _matched(batches):
-    """Spans that a document with a smaller id holds too; a partition has whole shards, one after another."""
-    index, shard = SuffixIndexes(), None
+    """Spans that a document with a smaller id holds too; a partition has whole shards, one after another.
+
+    The more batches there are, the less of each is in a shard. So a shard adds
+    them in portions of one size, and their number does not grow with the input.
+    """
+    index, shard, held, size = SuffixIndexes(), None, [], 0
+
+    def added():
+        _, numbers, starts = index.add(Suffixes(*map(np.concatenate, zip(*held))))
+        if len(starts):
+            yield _spans(numbers, starts)
+
     for row in _rows(batches):
+        if held and (size >= SUFFIXES_AT_ONCE or row["shard"].as_py() != shard):
+            yield from added()
+            held, size = [], 0
         if row["shard"].as_py() != shard:
             index, shard = SuffixIndexes(), row["shard"].as_py()
-        _, numbers, starts = index.add(_suffixes(row))
-        if len(starts):
-            yield _spans(numbers, starts)
+        held.append(_suffixes(row))
+        size += len(held[-1][0])
+    if held:
+        yield from added()
 
 
 def _removed(batches):

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from skyledger.llm import repeats
 from skyledger.llm.minhash import near_duplicates
 from skyledger.llm.repeats import LENGTH, SuffixIndexes, Suffixes, _answered, _offered, _sent, _table, TEXTS, remove_repeats
 
@@ -80,3 +81,19 @@ def test_what_is_sent_does_not_grow_with_the_shards(shards):
     answers = pa.array([answered.select(["shard", "shared"]).to_pylist()])
     sent = sum(row.nbytes for row in _sent(shards)([batch.append_column("answers", answers)]))
     assert answered.num_rows and sent and offered.nbytes + answered.nbytes + sent < len(data)
+
+
+def test_additions_to_a_shard_follow_its_text_not_its_batches(monkeypatch):
+    """A shard that gets its text in many small pieces adds them together."""
+    text = " ".join(f"{k}" for k in range(300))
+    texts = [_table(TEXTS, [(n, [n], [len(text)], pa.compress(text.encode(), "zstd", asbytes=True))]) for n in range(40)]
+    answers = list(_answered(_offered(1)(texts)))
+    shared = {r["batch"]: r["shared"] for a in answers for r in a.to_pylist()}
+    struct = pa.list_(pa.struct([("shard", pa.int32()), ("shared", pa.binary())]))
+    wanted = [t.append_column("answers", pa.array([[{"shard": 0, "shared": shared[n]}]], struct)) for n, t in enumerate(texts)]
+    added = []
+    add = SuffixIndexes.add
+    monkeypatch.setattr(SuffixIndexes, "add", lambda self, new: added.append(len(new)) or add(self, new))
+    spans = [r["batch"] for found in repeats._matched(_sent(1)(wanted)) for r in found.to_pylist()]
+    assert sorted(spans) == list(range(1, 40))
+    assert added == [40 * (len(text) - LENGTH + 1)]
