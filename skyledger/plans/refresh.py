@@ -85,17 +85,19 @@ def publish_tables(
     shifted: DataFrame,
     table_dir: str,
     database: str = DATABASE,
+    clustered: bool = False,
 ) -> dict[str, DataFrame]:
     """Replace the detail table and both summary tables; return their contents.
 
     The detail table is partitioned by day and rebalanced on the day first,
     so each day is written in a few well-sized files and a large day is split
-    across tasks. The summaries hold the aggregates, read from the written
+    across tasks. Rows that are ``clustered`` by day already are written from
+    where they are. The summaries hold the aggregates, read from the written
     detail table.
     """
     names = _table_names(database)
     ensure_database(spark, database, f"{table_dir.rstrip('/')}/{database}.db")
-    detail = cluster_by_day(shifted, split_large_days=True)
+    detail = shifted if clustered else cluster_by_day(shifted, split_large_days=True)
     write_table(
         detail.select(*PARTITIONED_COLUMNS),
         names["flights_table"],
@@ -156,11 +158,18 @@ def scan_and_shift(
     return shift_flight_dates(scan_flight_json(spark, input_paths, pattern=pattern), days)
 
 
+#: Rows of the detail table that a task sorts by day in memory.
+ROWS_PER_TASK = 500_000
+
+
 def checkpoint_by_day(
-    shifted: DataFrame, num_days: int | None = None, split_large_days: bool = False
+    shifted: DataFrame, num_days: int | None = None, split_large_days: bool = False, min_partitions: int = 1
 ) -> DataFrame:
     """Cluster rows by day and checkpoint them to the shared checkpoint folder.
 
+    Every write that follows sorts each partition by day. ``min_partitions``
+    should grow with the rows, so that this needs no disk.
+
     With ``num_days`` known, up to twice that many partitions are used (at
     least the session's shuffle partitions, at most the cluster's task
     slots), so that on a large cluster most days get a task of their own
@@ -176,6 +185,7 @@ def checkpoint_by_day(
     if num_days:
         slots = spark.sparkContext.defaultParallelism
         num_partitions = max(num_partitions, min(2 * num_days, slots))
+    num_partitions = max(num_partitions, min_partitions)
     return cluster_by_day(shifted, num_partitions=num_partitions).checkpoint(eager=True)
 
 
@@ -245,7 +255,7 @@ def flight_full_refresh(
     outputs = publish_tables(spark, shifted, table_dir, database)
     stored = outputs["flights_table"].select(*FLIGHT_COLUMNS)
     num_days = count_partitions(spark, _table_names(database)["flights_table"])
-    clustered = checkpoint_by_day(stored, num_days, split_large_days)
+    clustered = checkpoint_by_day(stored, num_days, split_large_days, -(-stored.count() // ROWS_PER_TASK))
     outputs.update(publish_files(spark, clustered, out_dir))
     return rows_per_output(outputs)
 

@@ -1,9 +1,12 @@
 """The full refresh, its two halves and the staged variant on made-up landing files."""
 
+import datetime as dt
+import glob
 import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans.refresh import (
     files_to_partitioned_files,
@@ -12,7 +15,8 @@ from skyledger.plans.refresh import (
     staged_full_refresh,
 )
 from skyledger.plans.restage import restage_by_file_date
-from skyledger.sinks import read_partitioned
+from skyledger.schema import FLIGHT_SCHEMA
+from skyledger.sinks import read_partitioned, write_flights_table
 from skyledger.sources import scan_flight_json
 from tests.helpers import write_landing
 
@@ -94,3 +98,12 @@ def test_split_large_days_keeps_every_row(spark, scratch):
     src = write_landing(os.path.join(scratch, "landing"), FILES)
     result = counts(files_to_partitioned_files(spark, src, os.path.join(scratch, "out"), split_large_days=True))
     assert result == {"csv": 8, "parquet": 8, "json": 8}
+
+
+def test_clustered_rows_are_written_to_the_table_from_where_they_are(spark, scratch):
+    values = [F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA if f.name not in ("id", "flight_date")]
+    rows = spark.range(0, 2, 1, 2).select(F.col("id").cast("int"), F.lit(dt.date(2019, 1, 1)).alias("flight_date"), *values)
+    for clustered, files in ((False, 1), (True, 2)):
+        path = os.path.join(scratch, f"flights-{files}")
+        write_flights_table(rows, path, f"default.flights_in_{files}", clustered=clustered)
+        assert len(glob.glob(f"{path}/flight_date=2019-01-01/*.parquet")) == files
