@@ -158,8 +158,17 @@ def scan_and_shift(
     return shift_flight_dates(scan_flight_json(spark, input_paths, pattern=pattern), days)
 
 
-#: Rows of the detail table that a task sorts by day in memory.
+#: Rows of the detail table, and bytes of landing files, that a task sorts by day in memory.
 ROWS_PER_TASK = 500_000
+BYTES_PER_TASK = 128 << 20
+
+
+def landing_size(spark: SparkSession, input_paths: str | list[str], pattern: str | None = LANDING_PATTERN) -> int:
+    """Bytes of the landing files, from the listing alone."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
+    return reader.load(input_paths).agg(F.sum("length")).first()[0] or 0
 
 
 def checkpoint_by_day(
@@ -227,7 +236,8 @@ def files_to_partitioned_files(
     """
     refuse_overlap(input_paths, out_dir)
     shifted = scan_and_shift(spark, input_paths, days, pattern)
-    clustered = checkpoint_by_day(shifted, split_large_days=split_large_days)
+    parts = -(-landing_size(spark, input_paths, pattern) // BYTES_PER_TASK)
+    clustered = checkpoint_by_day(shifted, split_large_days=split_large_days, min_partitions=parts)
     return rows_per_output(publish_files(spark, clustered, out_dir))
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.plans import refresh
 from skyledger.plans.refresh import (
     files_to_partitioned_files,
     files_to_warehouse,
@@ -100,6 +101,16 @@ def test_split_large_days_keeps_every_row(spark, scratch):
     assert result == {"csv": 8, "parquet": 8, "json": 8}
 
 
+def test_more_landing_text_is_dealt_to_more_tasks(spark, scratch, monkeypatch):
+    src = write_landing(os.path.join(scratch, "landing"), FILES)
+    seen = []
+    monkeypatch.setattr(refresh, "BYTES_PER_TASK", 20)
+    monkeypatch.setattr(refresh, "publish_files", lambda spark, rows, out: seen.append(rows) or {"csv": rows})
+    assert counts(files_to_partitioned_files(spark, src, os.path.join(scratch, "out"))) == {"csv": 8}
+    size = sum(os.path.getsize(os.path.join(src, name)) for name in FILES if name.endswith(".json"))
+    assert seen[0].rdd.getNumPartitions() == -(-size // 20) > 16
+
+
 def test_clustered_rows_are_written_to_the_table_from_where_they_are(spark, scratch):
     values = [F.lit(None).cast(f.dataType).alias(f.name) for f in FLIGHT_SCHEMA if f.name not in ("id", "flight_date")]
     rows = spark.range(0, 2, 1, 2).select(F.col("id").cast("int"), F.lit(dt.date(2019, 1, 1)).alias("flight_date"), *values)
