@@ -12,8 +12,11 @@ near copies is the text that the others were made from. After that only nodes of
 different components are compared, with ever more nodes of a bucket until all are
 covered. Two tests are part of the join that finds such pairs. One bit of each
 hash travels with the buckets and gives a first posterior bound. And two copies
-of one hub that each changed too much can only be similar if they share a change;
-they meet in a bucket of that change, and nowhere else.
+of one hub that each changed too much can only be similar if they share enough
+changes, words that they added or dropped alike. They meet in a bucket of their
+rarest common change, if enough of their other changes are as common. So a change
+that a whole group shares, as when its hub is an edited copy itself, brings no
+pairs of its own.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
@@ -159,13 +162,14 @@ def _changes(size: int, threshold_percent: int):
                 if b != last:
                     last, hub = b, shingle_set(tb.as_py(), size, hashes)
                 own = shingle_set(ta.as_py(), size, hashes)
-                added = np.setdiff1d(own, hub, assume_unique=True)
-                shared, union = len(own) - len(added), len(hub) + len(added)
+                changes = np.setxor1d(own, hub, assume_unique=True)
+                union = (len(own) + len(hub) + len(changes)) // 2
+                shared = union - len(changes)
                 around = 100 * shared >= AROUND * union
-                rows.append((100 * shared >= threshold_percent * union, len(added), len(hub) - shared, added.view(np.int64) if around else None))
-            linked, more, fewer, changes = zip(*rows) if rows else ((),) * 4
-            arrays = [pa.array(linked, pa.bool_()), pa.array(more, pa.int64()), pa.array(fewer, pa.int64()), pa.array(changes, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *arrays], names=["a", "b", "linked", "more", "fewer", "added"])
+                rows.append((100 * shared >= threshold_percent * union, changes.view(np.int64) if around else None))
+            linked, changed = zip(*rows) if rows else ((),) * 2
+            arrays = [pa.array(linked, pa.bool_()), pa.array(changed, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), *arrays], names=["a", "b", "linked", "changes"])
 
     return run
 
@@ -195,8 +199,8 @@ class Verifier:
         return self._likely(pairs, self.threshold_percent).mapInArrow(_verified(self.size, self.threshold_percent), "a binary, b binary")
 
     def changes(self, pairs: DataFrame) -> DataFrame:
-        """What the first node of each pair has that its hub, the second, lacks, and the other way round."""
-        schema = "a binary, b binary, linked boolean, more long, fewer long, added array<long>"
+        """The shingles that only one has of each node, the first of a pair, and its hub, the second."""
+        schema = "a binary, b binary, linked boolean, changes array<long>"
         return stored(self._likely(pairs, AROUND).mapInArrow(_changes(self.size, self.threshold_percent), schema), "changes")
 
 
@@ -224,10 +228,21 @@ def _may_link(threshold_percent: int):
     differing = sum(F.bit_count(x.bitwiseXOR(y)) for x, y in (same("low"), same("high")))
     # Bits agree for equal hashes and for half of the others.
     close = differing <= HASHES - fewest_matches(HASHES, (1 + threshold_percent / 100) / 2)
-    (hub, other), (size, size_b), (more, more_b), (fewer, fewer_b) = map(same, ("hub", "size", "more", "fewer"))
-    # Without a common addition, two copies of a hub differ in all they added, and in what only one of them dropped.
-    apart = (100 + threshold_percent) * (more + more_b + F.abs(fewer - fewer_b)) > (100 - threshold_percent) * (size + size_b)
-    return close & (F.col("change") | ~F.coalesce((hub == other) & apart, F.lit(False)))
+    (hub, other), (size, size_b), (changed, changed_b), (alike, alike_b) = map(same, ("hub", "size", "changed", "alike"))
+    # Two copies of a hub differ in all their changes but the common ones.
+    apart = (100 + threshold_percent) * (changed + changed_b - 2 * F.least(alike, alike_b)) > (100 - threshold_percent) * (size + size_b)
+    return close & ~F.coalesce((hub == other) & apart, F.lit(False))
+
+
+def _shared_changes(around: DataFrame) -> DataFrame:
+    """A bucket for each change that several copies of a hub share.
+
+    ``alike`` bounds the common changes of two nodes whose rarest one is this:
+    the number of a node's shared changes that are no rarer.
+    """
+    changes = around.select("node", "hub", F.explode("changes").alias("change")).select("node", F.xxhash64("hub", "change").alias("bucket"))
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("bucket"))
+    return _shared(changes).withColumn("alike", F.row_number().over(rarest_last))
 
 
 def _groups(nodes: DataFrame, members: DataFrame, verifier: Verifier) -> DataFrame:
@@ -235,16 +250,15 @@ def _groups(nodes: DataFrame, members: DataFrame, verifier: Verifier) -> DataFra
     hubs = _hubs(members)
     changes = verifier.changes(hubs.where("a != b"))
     links = stored(changes.where("linked").select("a", "b"), "verified")
-    around = changes.where("added IS NOT NULL").select(F.col("a").alias("node"), F.col("b").alias("hub"), "more", "fewer", "added")
-    centres = hubs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("hub"), F.lit(0).alias("more"), F.lit(0).alias("fewer"))
+    around = changes.where("changes IS NOT NULL").select(F.col("a").alias("node"), F.col("b").alias("hub"), F.size("changes").alias("changed"), "changes")
+    centres = hubs.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("hub"), F.lit(0).alias("changed"))
     bits = [F.col("bits")[k].alias(name) for k, name in enumerate(("low", "high"))]
-    facts = nodes.select("node", F.col("n_shingles").alias("size"), *bits).join(around.drop("added").unionByName(centres), "node", "left")
-    shared_changes = _shared(around.select("node", "hub", F.explode("added").alias("added")).select("node", F.xxhash64("hub", "added").alias("bucket")))
-    both = members.withColumn("change", F.lit(False)).unionByName(shared_changes.withColumn("change", F.lit(True)))
+    facts = nodes.select("node", F.col("n_shingles").alias("size"), *bits).join(around.drop("changes").unionByName(centres), "node", "left")
+    both = members.withColumn("alike", F.lit(0)).unionByName(_shared_changes(around))
     # A node's place in [0, 1) decides when it is compared with all others of its buckets.
     place = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40)
     members = stored(both.join(facts, "node").withColumn("place", place), "described")
-    told = ["low", "high", "hub", "size", "more", "fewer", "label"]
+    told = ["low", "high", "hub", "size", "changed", "alike", "label"]
     covered = 0
     while True:
         labels = connected_components(links)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from skyledger.llm import repeats
-from skyledger.llm.minhash import near_duplicates
+from skyledger.llm.minhash import Verifier, near_duplicates
 from skyledger.llm.repeats import LENGTH, SuffixIndexes, Suffixes, _answered, _offered, _sent, _table, TEXTS, remove_repeats
 
 
@@ -42,6 +42,25 @@ def test_near_copies_of_one_text_are_grouped_as_by_all_pairs(spark):
     assert 1 < len(set(found.values())) < len(texts)
 
 
+def test_copies_of_a_missing_text_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """Made-up copies, each too far from the others: whichever is the hub, all others share what it changed."""
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(400)]
+    texts = []
+    for copy in range(150):
+        words = list(base)
+        for at in draw.sample(range(400), 11):
+            words[at] = f"new{copy}-{at}"
+        texts.append(" ".join(words))
+    compared = []
+    links = Verifier.links
+    monkeypatch.setattr(Verifier, "links", lambda self, pairs: compared.append(pairs.count()) or links(self, pairs))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = near_duplicates(docs)
+    assert found.where("component_id = doc_id").count() > 140
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_shared_passages_go_from_all_but_the_first_document(spark):
     draw = random.Random(6)
     letters = lambda n: "".join(draw.choices("abcdé ", k=n))
