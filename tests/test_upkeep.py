@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.operators.reconcile import differing_days
 from skyledger.operators.versions import newest_versions, with_landing_time
@@ -13,6 +14,7 @@ from skyledger.plans.audit import file_load_audit
 from skyledger.plans.compaction import compact_days, files_per_day
 from skyledger.schema import FLIGHT_SCHEMA, PARTITIONED_COLUMNS
 from skyledger.sinks.files import read_partitioned
+from skyledger.sinks.store import Store
 from tests.helpers import write_landing
 
 DAYS = [dt.date(2021, 5, 1), dt.date(2021, 5, 2), None]
@@ -65,6 +67,31 @@ def test_compaction_that_stops_is_finished_by_the_next(spark, scratch, monkeypat
     assert rows_of(read_partitioned(spark, path, "parquet")) == before
 
 
+def test_merged_days_take_their_place_as_whole_folders(spark, scratch, monkeypatch):
+    """Two moves a day, however many files it has; one that a stopped run moved in part is finished file by file."""
+    path, moves, move = os.path.join(scratch, "parquet"), [], Store.move
+    appended(spark, path, "parquet")
+    before = rows_of(read_partitioned(spark, path, "parquet"))
+    monkeypatch.setattr(Store, "move", lambda store, source, target: (moves.append(os.path.basename(source)), move(store, source, target)))
+    compact_days(spark, path, "parquet", target_bytes=1)
+    days = ["flight_date=2021-05-01", "flight_date=2021-05-02", "flight_date=__HIVE_DEFAULT_PARTITION__"]
+    assert sorted(moves) == sorted(days * 2)
+    (hidden,) = [name for name in os.listdir(path) if name.startswith("_compaction-")]
+    for name in [n for n in os.listdir(f"{path}/{days[0]}") if n.startswith("part-")][:1]:
+        os.makedirs(f"{path}/{hidden}/new/{days[0]}")
+        os.rename(f"{path}/{days[0]}/{name}", f"{path}/{hidden}/new/{days[0]}/{name}")
+    compaction.finish_swaps(spark, path)
+    assert rows_of(read_partitioned(spark, path, "parquet")) == before
+
+
+def test_numbers_by_day_are_joined_without_a_shuffle(spark):
+    """Their size is known to be small; no day at all is fine."""
+    numbers = compaction._numbers_by_day(spark, [("2021-05-01", 2)], "n_files")
+    plan = spark.range(9).select(F.col("id").cast("string").alias("day")).join(numbers, "day")._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and numbers.collect() == [("2021-05-01", 2)]
+    assert compaction._numbers_by_day(spark, [], "n_files").collect() == []
+
+
 def test_large_days_keep_several_files_and_streams_are_refused(spark, scratch):
     path = os.path.join(scratch, "parquet")
     appended(spark, path, "parquet")
